@@ -17,7 +17,7 @@ MARKER = "_COMMITTED"
 VERSION_PREFIX = "v="
 
 
-class _FileSystem:
+class FileSystemClient:
     """Hadoop FileSystem calls through the session's JVM gateway."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -50,7 +50,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._fs = _FileSystem(spark, self.root)
+        self._fs = FileSystemClient(spark, self.root)
 
     def versions(self) -> list[int]:
         found = []
