@@ -17,6 +17,8 @@ INT_PATTERN = r"^[+-]?[0-9]+\z"
 # optional exponent). NaN, infinities and padded text do not match.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 DAY_FORMAT = "yyyy-MM-dd"
+# Exactly four, two and two digits separated by dashes.
+DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # The text the daily files and the query1 CSV use for a midnight reading time.
 MIDNIGHT_SUFFIX = "T00:00:00.000000"
 
@@ -36,14 +38,24 @@ def member0(c: Column | str, data_type: DataType | None = None) -> Column:
     return _col(c).getField("member0")
 
 
+def _strict_day(text: Column) -> Column:
+    """A yyyy-MM-dd text as a date; NULL unless it is exactly that layout of
+    digits and a real calendar day.
+
+    The layout check keeps the cast from accepting looser forms such as
+    '2025-9-1'; the cast itself is Spark's fast date parser.
+    """
+    return F.when(text.rlike(DAY_PATTERN), text.try_cast("date"))
+
+
 def day_of(c: Column | str) -> Column:
     """The reading day: the first ten characters parsed as yyyy-MM-dd, else NULL."""
-    return F.try_to_date(F.substring(_col(c), 1, 10), DAY_FORMAT)
+    return _strict_day(F.substring(_col(c), 1, 10))
 
 
 def day_before_t(c: Column | str) -> Column:
     """The day in the text before any 'T', parsed as yyyy-MM-dd, else NULL."""
-    return F.try_to_date(F.substring_index(_col(c), "T", 1), DAY_FORMAT)
+    return _strict_day(F.substring_index(_col(c), "T", 1))
 
 
 def valid_day_text(c: Column | str) -> Column:

@@ -36,28 +36,30 @@ def daily_fleet_failures(readings: DataFrame) -> DataFrame:
         F.when(F.col("drives") > 0, F.col("failures") / F.col("drives")).alias("failure_rate"))
 
 
-def _drive_days(readings: DataFrame, group: str) -> DataFrame:
-    """Distinct (group, serial, day) with whether the drive failed that day."""
+def _per_drive(readings: DataFrame, group: str) -> DataFrame:
+    """Per (group, serial): distinct reporting days and whether it failed.
+
+    The distinct day count is planned as one aggregation on
+    (group, serial, day) whose shuffle is on (group, serial), so the
+    drive-level result needs a single exchange.
+    """
     usable = readings.where(F.col("serial_number").isNotNull() & F.col("date").isNotNull()
                             & F.col(group).isNotNull())
-    return (usable.groupBy(group, "serial_number", "date")
-            .agg(F.max(F.when(F.col("failure") == 1, 1).otherwise(0)).alias("_failed")))
+    return usable.groupBy(group, "serial_number").agg(
+        F.count_distinct("date").alias("_days"),
+        F.max(F.when(F.col("failure") == 1, 1).otherwise(0)).alias("_failed"))
 
 
 def model_failure_rates(readings: DataFrame) -> DataFrame:
     """Annualized failure rate per model from drive-days and failed drives."""
-    per_drive = (_drive_days(readings, "model").groupBy("model", "serial_number")
-                 .agg(F.count(F.lit(1)).alias("_days"), F.max("_failed").alias("_failed")))
-    per_model = per_drive.groupBy("model").agg(
+    per_model = _per_drive(readings, "model").groupBy("model").agg(
         F.sum("_days").alias("drive_days"), F.sum("_failed").cast("bigint").alias("failures"))
     return per_model.select("model", "drive_days", "failures", afr_percent().alias("afr_percent"))
 
 
 def vault_failure_rates(readings: DataFrame) -> DataFrame:
     """Annualized failure rate per vault, with its distinct drives."""
-    per_drive = (_drive_days(readings, "vault_id").groupBy("vault_id", "serial_number")
-                 .agg(F.count(F.lit(1)).alias("_days"), F.max("_failed").alias("_failed")))
-    per_vault = per_drive.groupBy("vault_id").agg(
+    per_vault = _per_drive(readings, "vault_id").groupBy("vault_id").agg(
         F.count(F.lit(1)).alias("drives"), F.sum("_days").alias("drive_days"),
         F.sum("_failed").cast("bigint").alias("failures"))
     return per_vault.select("vault_id", "drives", "drive_days", "failures",

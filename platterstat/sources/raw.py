@@ -48,15 +48,22 @@ def scan_raw_csv(spark: SparkSession, path: str, max_columns: int = 64) -> DataF
     is looked up by its name in that file's own header; a file with extra or
     reordered columns still binds correctly. Every field stays text, an empty
     field is NULL, and a short line leaves its later fields NULL.
-    ``file_name`` is the drop's ``dcNN/name.csv``: the last two path parts.
+    ``file_name`` is the drop's ``dcNN/name.csv``: a ``file_name`` partition
+    value when the folder is partitioned by it, else the last two path parts.
     """
-    files = spark.read.option("wholetext", "true").text(path) \
+    files = spark.read.text(path, wholetext=True) \
         .withColumn("_path", F.input_file_name())
     parts = F.split(F.col("_path"), "/")
+    # Drops stored in a partitioned folder carry their name as a partition
+    # value; otherwise the name is the last two parts of the file path.
+    if "file_name" in files.columns:
+        name = F.col("file_name")
+    else:
+        name = F.concat_ws("/", F.element_at(parts, -2), F.element_at(parts, -1))
     generic = ", ".join(f"c{i} string" for i in range(max_columns))
     lines = files.select(
         "_path",
-        F.concat_ws("/", F.element_at(parts, -2), F.element_at(parts, -1)).alias("file_name"),
+        name.alias("file_name"),
         F.posexplode(F.split(F.regexp_replace("value", "\\r?\\n\\z", ""), "\\r?\\n"))
         .alias("pos", "line"))
     parsed = lines.select(
