@@ -41,6 +41,9 @@ def read_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_raw_csv(spark: SparkSession, path: str, max_columns: int = 64) -> DataFrame:
     """Read CSV drop files with their header, binding columns by name.
 
+    ``path`` is a folder partitioned by ``file_name`` or a glob of the files,
+    such as ``drops/*/*.csv``.
+
     Each file is read whole (one task per file, so a drop must fit in one
     task's memory) and split into lines, which gives every line its exact
     ``line_no`` (the header is line 1). Fields are parsed with the CSV
