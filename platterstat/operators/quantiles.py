@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from platterstat.session import checkpointed
+
 DEFAULT_ACCURACY = 10000
 QUARTILES = (0.25, 0.5, 0.75)
 # monotonically_increasing_id puts the task index above the low 33 bits.
@@ -57,7 +59,7 @@ def exact_nearest_rank(df: DataFrame, keys: Sequence[str], value: str,
                 .withColumn("_rid", F.monotonically_increasing_id()))
     # Materialise once in the shared checkpoint folder: the row numbers must
     # be the same for the count table and the final lookup.
-    numbered = numbered.checkpoint(eager=True)
+    numbered = checkpointed(numbered)
     with_task = numbered.select(*keys, "_v", "_rid",
                                 F.shiftright("_rid", _ROW_BITS).alias("_task"))
     blocks = with_task.groupBy("_task", *keys).agg(

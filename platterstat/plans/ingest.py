@@ -20,7 +20,7 @@ from platterstat.plans.publishing import (
     materialise,
     run_destination,
 )
-from platterstat.session import new_run_dir
+from platterstat.session import checkpointed, new_run_dir
 from platterstat.sources.raw import distinct_lines, read_raw_lines, type_raw_lines
 from platterstat.sources.readings import READING_COLUMNS, read_readings
 from platterstat.sources.versioned import VersionedTable
@@ -50,7 +50,7 @@ def quarantine_lines(raw: DataFrame, quarantine: VersionedTable,
                      clean: VersionedTable) -> DataFrame:
     """Split distinct lines into a quarantine table (with reasons) and clean
     typed readings, judging every line once; returns the quarantine."""
-    judged = rq.judge_raw_lines(raw).checkpoint(eager=True)
+    judged = checkpointed(rq.judge_raw_lines(raw))
     bad = judged.where(F.size("reasons") > 0)
     good = judged.where(F.size("reasons") == 0).drop("reasons")
     version = quarantine.commit({"data": bad})

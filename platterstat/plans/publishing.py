@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from platterstat.operators import failures as fo
 from platterstat.operators import hours as ho
 from platterstat.operators import publish as po
-from platterstat.session import new_run_dir
+from platterstat.session import checkpointed, new_run_dir
 from platterstat.sources.csv_export import read_csv_lines, write_csv
 from platterstat.sources.kvstore import KVStore, result_hashes
 from platterstat.sources.readings import read_readings
@@ -55,7 +55,7 @@ def run_destination(spark: SparkSession, data_dir: str, job: str) -> Destination
 
 def materialise(df: DataFrame) -> DataFrame:
     """Compute a small result once and keep it in the shared checkpoint folder."""
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def publish_vault_daily_failures_to(readings: DataFrame, dest: Destination) -> DataFrame:
