@@ -159,3 +159,44 @@ def model_failure_share(readings: DataFrame) -> DataFrame:
                         / total)
             .select(F.col("position").cast("int"), "model", "count", "share",
                     "cumulative_share"))
+
+
+# Grouping ids of the three sets in failure_summaries; a set bit marks a
+# column that is aggregated away (date is the high bit, model the low one).
+_VAULT_DAY_SET = 1
+_VAULT_SET = 5
+_MODEL_SET = 6
+
+
+def failure_summaries(readings: DataFrame) -> DataFrame:
+    """Failed-row counts per (day, vault), per vault (with its sorted model
+    set) and per model, from one scan and one shuffle.
+
+    A grouping-sets aggregation replaces three separate aggregations, so the
+    readings are read once however many of the three reports are needed.
+    The result is small: one row per vault-day with failures, per vault and
+    per model.
+    """
+    return (failed_rows(readings)
+            .groupingSets([["date", "vault_id"], ["vault_id"], ["model"]],
+                          "date", "vault_id", "model")
+            .agg(F.count(F.lit(1)).alias("count"), sorted_model_set().alias("models"),
+                 F.grouping_id().alias("_set")))
+
+
+def vault_daily_failures_from(summaries: DataFrame,
+                              counts: Sequence[int] = DEFAULT_COUNTS) -> DataFrame:
+    per_day = summaries.where(F.col("_set") == _VAULT_DAY_SET)
+    return (per_day.where(F.col("count").isin(list(counts)))
+            .select("date", "vault_id", F.lit(1).alias("failure"), "count"))
+
+
+def top_failing_models_from(summaries: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    return top_k(summaries.where(F.col("_set") == _MODEL_SET).select("model", "count"),
+                 "model", k)
+
+
+def top_vaults_with_models_from(summaries: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    per_vault = summaries.where(F.col("_set") == _VAULT_SET).select(
+        "vault_id", "count", "models")
+    return top_k(per_vault, "vault_id", k).where(F.col("vault_id").isNotNull())

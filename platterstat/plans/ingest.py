@@ -99,15 +99,18 @@ def refresh_dashboard(raw: DataFrame, typed_table: VersionedTable,
                       dest: Destination) -> DataFrame:
     """Raw drops to dashboard in one job.
 
-    Ingest the drops into the typed table, compute each of the three
-    analyses once from it, write the CSV exports, and upsert all five result
-    hashes in one new store version. Returns the whole store.
+    Ingest the drops into the typed table, compute the three failure
+    reports from one grouping-sets pass and the hours summaries from one
+    latest-readings pass (each materialised once), write the CSV exports, and
+    upsert all five result hashes in one new store version. Returns the whole
+    store.
     """
     typed = ingest_lines(raw, typed_table)
     readings = typed.select(*READING_COLUMNS)
-    vault_days = materialise(fo.vault_daily_failures(readings))
-    top_models = materialise(fo.top_failing_models(readings))
-    top_vaults = materialise(fo.top_vaults_with_models(readings))
+    summaries = materialise(fo.failure_summaries(readings))
+    vault_days = fo.vault_daily_failures_from(summaries)
+    top_models = fo.top_failing_models_from(summaries)
+    top_vaults = fo.top_vaults_with_models_from(summaries)
     cohorts = materialise(ho.drive_hours_by_cohort(readings))
     dest.export(EXPORT_QUERY1, po.vault_daily_failures_csv_rows(vault_days))
     dest.export(EXPORT_QUERY2A, top_models)

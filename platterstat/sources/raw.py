@@ -90,9 +90,13 @@ def scan_raw_csv(spark: SparkSession, path: str, max_columns: int = 64) -> DataF
 def distinct_lines(raw: DataFrame) -> DataFrame:
     """One row per (file_name, line_no); a re-delivered line appears once.
 
-    Lines equal in these two keys are copies, so keeping any one is exact.
+    Lines equal in these two keys are copies of each other, so removing
+    whole-row duplicates leaves exactly one row per key. Whole-row
+    ``distinct`` runs as a hash aggregation keyed on the full row; dropping
+    duplicates by the two keys alone would carry the other twelve text
+    fields as ``first()`` buffers, which Spark can only sort-aggregate.
     """
-    return raw.dropDuplicates(list(LINE_KEY))
+    return raw.distinct()
 
 
 def type_raw_lines(raw: DataFrame) -> DataFrame:

@@ -103,3 +103,14 @@ def test_member1_only_reads_as_null(spark):
     row = flatten_readings(df).first()
     assert row["failure"] is None and row["vault_id"] is None
     assert row["capacity_bytes"] is None and row["s9_power_on_hours"] is None
+
+
+def test_one_pass_summaries_match_separate_reports(spark, readings):
+    for folder_readings in (readings, readings.where("vault_id IS NULL OR vault_id <> 40")):
+        summaries = fo.failure_summaries(folder_readings)
+        assert sorted_rows(fo.vault_daily_failures_from(summaries)) == \
+            sorted_rows(fo.vault_daily_failures(folder_readings))
+        assert [tuple(r) for r in fo.top_failing_models_from(summaries, 3).collect()] == \
+            [tuple(r) for r in fo.top_failing_models(folder_readings, 3).collect()]
+        assert [tuple(r) for r in fo.top_vaults_with_models_from(summaries, 5).collect()] == \
+            [tuple(r) for r in fo.top_vaults_with_models(folder_readings, 5).collect()]

@@ -113,3 +113,24 @@ def test_stale_fields(spark, folder):
     assert ("query2a", "OLD MODEL") in stale and ("query2b", "99_") in stale
     assert ("query2a", "MX 100") not in stale
     assert len(EDGE_READINGS) == 27
+
+
+def test_refresh_equals_separate_reports(spark):
+    import os
+
+    from platterstat.operators import failures, hours, publish
+    from platterstat.plans import ingest
+    from platterstat.sources.kvstore import upsert_entries
+    from platterstat.sources.readings import READING_COLUMNS
+    from platterstat.sources.tables import read_table
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), "sf0.01")
+    store = ingest.refresh_fleet_dashboard(spark, folder)
+    typed = ingest.ingest_raw_readings(spark, folder).select(*READING_COLUMNS)
+    entries = (publish.query1_entries(failures.vault_daily_failures(typed))
+               .unionByName(publish.query2a_entries(failures.top_failing_models(typed)))
+               .unionByName(publish.query2b_entries(failures.top_vaults_with_models(typed)))
+               .unionByName(publish.stats_entries(hours.drive_hours_by_cohort(typed))))
+    expected = upsert_entries(read_table(spark, folder, "kv_entries"), entries)
+    assert sorted(map(tuple, store.collect())) == sorted(map(tuple, expected.collect()))
