@@ -126,5 +126,5 @@ def refresh_dashboard(raw: DataFrame, typed_table: VersionedTable,
 
 def refresh_fleet_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     dest = run_destination(spark, data_dir, "refresh_fleet_dashboard")
-    typed_table = VersionedTable(spark, dest.export_root.rsplit("/", 1)[0] + "/typed_readings")
+    typed_table = VersionedTable(spark, f"{dest.run_dir}/typed_readings")
     return refresh_dashboard(read_raw_lines(spark, data_dir), typed_table, dest)

@@ -38,6 +38,7 @@ class Destination:
     spark: SparkSession
     export_root: str
     store: KVStore
+    run_dir: str = ""
 
     def export(self, name: str, df: DataFrame) -> str:
         """Write a new version of one CSV export and return its folder."""
@@ -50,7 +51,7 @@ def run_destination(spark: SparkSession, data_dir: str, job: str) -> Destination
     """A fresh destination for one run, its store seeded from ``kv_entries``."""
     run = new_run_dir(spark, job)
     store = KVStore(spark, f"{run}/store").seed_if_empty(read_table(spark, data_dir, KV_ENTRIES))
-    return Destination(spark, f"{run}/exports", store)
+    return Destination(spark, f"{run}/exports", store, run)
 
 
 def materialise(df: DataFrame) -> DataFrame:
