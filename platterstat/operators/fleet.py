@@ -105,14 +105,17 @@ def fleet_capacity_by_day(readings: DataFrame) -> DataFrame:
 
 
 def vault_model_diversity(readings: DataFrame) -> DataFrame:
-    """Per vault: drives, distinct models, and the dominant model's share."""
+    """Per vault: drives, distinct models, and the dominant model's share.
+
+    Both counts come from the distinct (vault, model, serial) triples, so
+    the readings are scanned and shuffled once.
+    """
     usable = readings.where(F.col("serial_number").isNotNull() & F.col("model").isNotNull()
                             & F.col("vault_id").isNotNull())
     pairs = usable.select("vault_id", "model", "serial_number").distinct()
     per_model = pairs.groupBy("vault_id", "model").agg(F.count(F.lit(1)).alias("_serials"))
-    drives = usable.groupBy("vault_id").agg(
-        F.count_distinct("serial_number").alias("drives"))
-    # Most serials first, then the lower model: max_by over (count, -model).
+    drives = pairs.groupBy("vault_id").agg(F.count_distinct("serial_number").alias("drives"))
+    # Most serials first, then the lower model: min_by over (-count, model).
     best = per_model.groupBy("vault_id").agg(
         F.count(F.lit(1)).alias("models"),
         F.min_by(F.struct("model", "_serials"),

@@ -47,16 +47,20 @@ def drives_gone_silent(readings: DataFrame) -> DataFrame:
 
 
 def drives_recovered_after_failure(readings: DataFrame) -> DataFrame:
-    """Drives that failed and later reported again without a failure."""
+    """Drives that failed and later reported again without a failure.
+
+    The healthy readings are joined to the (few) failed drives first, so
+    only rows of failed drives reach the final aggregation's shuffle.
+    """
     rows = _drive_days(readings)
     first_fail = rows.where(F.col("failure") == 1).groupBy("serial_number").agg(
         F.min("date").alias("first_failure_date"))
-    ok_days = rows.where(F.col("failure") == 0).select("serial_number", "date").distinct()
-    after = ok_days.join(first_fail, "serial_number").where(
-        F.col("date") > F.col("first_failure_date"))
+    after = (rows.where(F.col("failure") == 0).select("serial_number", "date")
+             .join(first_fail, "serial_number")
+             .where(F.col("date") > F.col("first_failure_date")))
     return after.groupBy("serial_number", "first_failure_date").agg(
         F.max("date").alias("last_ok_date"),
-        F.count(F.lit(1)).alias("ok_days_after"))
+        F.count_distinct("date").alias("ok_days_after"))
 
 
 def duplicate_drive_days(readings: DataFrame) -> DataFrame:

@@ -161,10 +161,12 @@ def read_dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_result_fields(readings: DataFrame) -> DataFrame:
-    """(hash, field) of every query1, query2a and query2b field the data produces."""
-    return (po.query1_entries(fo.vault_daily_failures(readings))
-            .unionByName(po.query2a_entries(fo.top_failing_models(readings)))
-            .unionByName(po.query2b_entries(fo.top_vaults_with_models(readings)))
+    """(hash, field) of every query1, query2a and query2b field the data
+    produces, from one grouping-sets pass over the failed readings."""
+    summaries = fo.failure_summaries(readings)
+    return (po.query1_entries(fo.vault_daily_failures_from(summaries))
+            .unionByName(po.query2a_entries(fo.top_failing_models_from(summaries)))
+            .unionByName(po.query2b_entries(fo.top_vaults_with_models_from(summaries)))
             .select("hash", "field"))
 
 
