@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from platterstat.operators.latest import latest_readings
 from platterstat.operators.quantiles import DEFAULT_ACCURACY, QUARTILES, approx_quantiles
+from platterstat.session import checkpointed
 
 FREQUENT_SHARE = 0.05
 FREQUENT_ERROR = 0.01
@@ -53,13 +54,16 @@ def frequent_models_sketch(readings: DataFrame, share: float = FREQUENT_SHARE,
     the counts and which models may appear.
     """
     task = F.spark_partition_id()
-    local = readings.groupBy(task.alias("_task"), F.col("model")).agg(
-        F.count(F.lit(1)).alias("_n"))
+    # The per-task counts are the only pass over the readings; they are small
+    # (tasks x models) and materialised once, so the totals and the pruned
+    # summary below read them rather than the table.
+    local = checkpointed(readings.groupBy(task.alias("_task"), F.col("model")).agg(
+        F.count(F.lit(1)).alias("_n")))
     task_rows = local.groupBy("_task").agg(F.sum("_n").alias("_task_rows"))
     kept = (local.join(task_rows, "_task")
             .where(F.col("model").isNotNull()
                    & (F.col("_n") > F.col("_task_rows") * F.lit(error))))
     summary = kept.groupBy("model").agg(F.sum("_n").alias("count"))
-    total = task_rows.select(F.sum("_task_rows")).scalar()
+    total = local.select(F.sum("_n")).scalar()
     return summary.where(F.col("count") >= total * F.lit(share - error)).select(
         "model", F.col("count").cast("bigint"))
