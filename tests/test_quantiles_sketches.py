@@ -121,3 +121,15 @@ def test_external_writer_sends_every_entry(spark):
             name, mapping = json.loads(line)
             store[name].update(mapping)
     assert len(store["query2a"]) == 25 and store["query1"] == {"x": "1"}
+
+
+def test_approx_drives_by_vault_day_within_bound(readings):
+    usable = readings.where("serial_number IS NOT NULL AND vault_id IS NOT NULL "
+                            "AND date IS NOT NULL")
+    exact = {(r[0], r[1]): r[2] for r in usable.groupBy("date", "vault_id")
+             .agg(F.count_distinct("serial_number")).collect()}
+    got = {(r["date"], r["vault_id"]): r["drives"]
+           for r in sketches.approx_drives_by_vault_day(readings).collect()}
+    assert set(got) == set(exact)
+    for key, n in exact.items():
+        assert abs(got[key] - n) <= 0.15 * n + (1 if n <= 50 else 0)
