@@ -23,6 +23,7 @@ def failed_rows(readings: DataFrame) -> DataFrame:
 
 
 def count_rows(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows per group of ``keys``, NULL keys included as groups."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -39,18 +40,22 @@ def vault_daily_failures(readings: DataFrame, counts: Sequence[int] = DEFAULT_CO
 
 
 def failures_by_model(readings: DataFrame) -> DataFrame:
+    """Failed rows per model (exact text, NULL model as one group)."""
     return count_rows(failed_rows(readings), "model")
 
 
 def failures_by_vault(readings: DataFrame) -> DataFrame:
+    """Failed rows per vault (NULL vault as one group)."""
     return count_rows(failed_rows(readings), "vault_id")
 
 
 def vault_model_failures(readings: DataFrame) -> DataFrame:
+    """Failed rows per (vault, model) pair, the matrix behind both rankings."""
     return count_rows(failed_rows(readings), "vault_id", "model")
 
 
 def model_daily_failures(readings: DataFrame) -> DataFrame:
+    """Failed rows per (day, model), the series behind model trend panels."""
     return count_rows(failed_rows(readings), "date", "model")
 
 
@@ -70,10 +75,12 @@ def top_k(counts: DataFrame, key: str, k: int = DEFAULT_K) -> DataFrame:
 
 
 def top_failing_models(readings: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """The k models with most failed rows, ties broken by model name."""
     return top_k(failures_by_model(readings), "model", k)
 
 
 def top_failing_vaults(readings: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """The k vaults with most failed rows, ties broken by vault id."""
     return top_k(failures_by_vault(readings), "vault_id", k)
 
 
@@ -186,17 +193,20 @@ def failure_summaries(readings: DataFrame) -> DataFrame:
 
 def vault_daily_failures_from(summaries: DataFrame,
                               counts: Sequence[int] = DEFAULT_COUNTS) -> DataFrame:
+    """The vault-day report taken from :func:`failure_summaries`."""
     per_day = summaries.where(F.col("_set") == _VAULT_DAY_SET)
     return (per_day.where(F.col("count").isin(list(counts)))
             .select("date", "vault_id", F.lit(1).alias("failure"), "count"))
 
 
 def top_failing_models_from(summaries: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """The top-k models taken from :func:`failure_summaries`."""
     return top_k(summaries.where(F.col("_set") == _MODEL_SET).select("model", "count"),
                  "model", k)
 
 
 def top_vaults_with_models_from(summaries: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """The top-k vaults with model sets taken from :func:`failure_summaries`."""
     per_vault = summaries.where(F.col("_set") == _VAULT_SET).select(
         "vault_id", "count", "models")
     return top_k(per_vault, "vault_id", k).where(F.col("vault_id").isNotNull())

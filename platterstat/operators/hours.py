@@ -82,10 +82,12 @@ def cohort_summary(readings: DataFrame, flag: int, accuracy: int = DEFAULT_ACCUR
 
 
 def failed_drive_hours(readings: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """Hours summary of drives whose latest reading is a failure."""
     return cohort_summary(readings, 1, accuracy)
 
 
 def non_failed_drive_hours(readings: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """Hours summary of drives whose latest reading reports no failure."""
     return cohort_summary(readings, 0, accuracy)
 
 

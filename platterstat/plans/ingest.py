@@ -43,6 +43,7 @@ def ingest_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_readings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file and field: lines, NULL values and unreadable values."""
     return rq.raw_readings_quality_report(read_raw_lines(spark, data_dir))
 
 
@@ -59,6 +60,7 @@ def quarantine_lines(raw: DataFrame, quarantine: VersionedTable,
 
 
 def quarantine_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside unusable drop lines with reasons; keep clean lines as typed readings."""
     run = new_run_dir(spark, "quarantine_raw_readings")
     return quarantine_lines(read_raw_lines(spark, data_dir),
                             VersionedTable(spark, f"{run}/quarantine"),
@@ -66,22 +68,27 @@ def quarantine_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose reading day is before the drop day in their file name."""
     return rq.late_raw_readings(read_raw_lines(spark, data_dir))
 
 
 def redelivered_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files delivered more than once: more rows than distinct line numbers."""
     return rq.redelivered_raw_files(read_raw_lines(spark, data_dir))
 
 
 def model_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical model names written in two or more different ways."""
     return rq.model_name_variants(read_raw_lines(spark, data_dir))
 
 
 def pod_slot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chassis slots reporting two or more distinct drives on one day."""
     return rq.pod_slot_conflicts(read_raw_lines(spark, data_dir))
 
 
 def reconcile_raw_with_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drive-days present in raw drops and typed readings whose flag or hours differ."""
     return rq.reconcile_raw_with_typed(read_raw_lines(spark, data_dir),
                                        read_readings(spark, data_dir))
 
@@ -125,6 +132,7 @@ def refresh_dashboard(raw: DataFrame, typed_table: VersionedTable,
 
 
 def refresh_fleet_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw drops to dashboard store in one run; returns the whole store."""
     dest = run_destination(spark, data_dir, "refresh_fleet_dashboard")
     typed_table = VersionedTable(spark, f"{dest.run_dir}/typed_readings")
     return refresh_dashboard(read_raw_lines(spark, data_dir), typed_table, dest)

@@ -102,21 +102,25 @@ def publish_drive_hours_to(readings: DataFrame, dest: Destination) -> DataFrame:
 # the shared checkpoint folder, seeded from the folder's ``kv_entries``.
 
 def publish_vault_daily_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the 2-to-4 failure vault-days and upsert hash query1; returns that hash."""
     dest = run_destination(spark, data_dir, "publish_vault_daily_failures")
     return publish_vault_daily_failures_to(read_readings(spark, data_dir), dest)
 
 
 def publish_top_failing_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the ten most failing models and upsert hash query2a; returns that hash."""
     dest = run_destination(spark, data_dir, "publish_top_failing_models")
     return publish_top_failing_models_to(read_readings(spark, data_dir), dest)
 
 
 def publish_top_vaults_with_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the ten most failing vaults with models and upsert query2b; returns it."""
     dest = run_destination(spark, data_dir, "publish_top_vaults_with_models")
     return publish_top_vaults_with_models_to(read_readings(spark, data_dir), dest)
 
 
 def publish_drive_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export both cohort hours summaries and upsert the two stats hashes."""
     dest = run_destination(spark, data_dir, "publish_drive_hours")
     return publish_drive_hours_to(read_readings(spark, data_dir), dest)
 
@@ -143,10 +147,12 @@ def top_vaults_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vault_daily_failure_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """query1 fields ``<day>_<vault>_1`` with the count as value."""
     return po.vault_daily_failure_keys(fo.vault_daily_failures(read_readings(spark, data_dir)))
 
 
 def top_vault_model_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """query2b fields ``<vault>_<model>_<model>…``; an empty set leaves a trailing '_'."""
     return po.top_vault_model_keys(fo.top_vaults_with_models(read_readings(spark, data_dir)))
 
 
