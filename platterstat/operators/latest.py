@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 COHORT_LABELS = {1: "failed", 0: "non_failed"}
@@ -16,16 +16,17 @@ def dated_readings(readings: DataFrame) -> DataFrame:
 def latest_readings(readings: DataFrame) -> DataFrame:
     """Every reading taken on its drive's greatest day, ties and repeats kept.
 
-    Written as ``rank() == 1`` over the serial, which Spark plans with a
-    partial WindowGroupLimit before the shuffle: each task forwards only the
-    rows of each serial's latest day it has seen, not the whole history.
-    The flag and hours come from the returned row itself.
+    Each drive's greatest day comes from a partial aggregation (one row per
+    drive and task reaches the shuffle); the readings are then kept by a
+    left-semi join on (drive, day). A drive-day with a huge number of rows
+    is a skewed join partition that adaptive execution splits across tasks,
+    where a window over the drive would have to sort it in one task. The
+    flag and hours come from the returned row itself.
     """
-    by_drive = Window.partitionBy("serial_number").orderBy(F.col("date").desc())
-    return (dated_readings(readings)
-            .withColumn("_rank", F.rank().over(by_drive))
-            .where(F.col("_rank") == 1)
-            .drop("_rank"))
+    dated = dated_readings(readings)
+    latest_day = dated.groupBy("serial_number").agg(F.max("date").alias("date"))
+    return (dated.join(latest_day, ["serial_number", "date"], "left_semi")
+            .select(*readings.columns))
 
 
 def latest_date_by_drive(readings: DataFrame) -> DataFrame:

@@ -40,17 +40,22 @@ def test_no_python_in_batch_reports(spark, folder, job):
         assert marker not in plan
 
 
-@pytest.mark.parametrize("job", [reports.top_vaults_with_models, reports.drive_hours_by_cohort,
-                                 reports.vault_daily_failures])
+@pytest.mark.parametrize("job", [reports.top_vaults_with_models, reports.vault_daily_failures])
 def test_single_scan(spark, folder, job):
     plan = plan_of(job(spark, folder))
     assert plan.count("FileScan parquet") == 1
 
 
-def test_latest_readings_limit_before_shuffle(spark, folder):
-    df = reports.latest_readings(spark, folder)
-    plan = df._jdf.queryExecution().sparkPlan().toString()
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+def test_cohort_summary_second_scan_reads_two_columns(spark, folder):
+    plan = plan_of(reports.drive_hours_by_cohort(spark, folder))
+    assert plan.count("FileScan parquet") == 2
+    assert "ReadSchema: struct<date:string,serial_number:string>" in plan
+
+
+def test_latest_readings_aggregate_then_semi_join(spark, folder):
+    plan = plan_of(reports.latest_readings(spark, folder))
+    assert "LeftSemi" in plan and "partial_max" in plan
+    assert "Window" not in plan
 
 
 def test_top_k_is_a_take_ordered(spark, folder):
