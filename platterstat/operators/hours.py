@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platterstat.operators.latest import latest_readings
+from platterstat.session import checkpointed
 from platterstat.operators.quantiles import (
     DEFAULT_ACCURACY,
     QUARTILES,
@@ -62,8 +63,12 @@ def drive_hours_by_cohort(readings: DataFrame, accuracy: int = DEFAULT_ACCURACY)
 
 
 def exact_cohort_hours_quartiles(readings: DataFrame) -> DataFrame:
-    """As :func:`drive_hours_by_cohort`, with exact nearest-rank quartiles."""
-    rows = cohort_rows(readings)
+    """As :func:`drive_hours_by_cohort`, with exact nearest-rank quartiles.
+
+    The cohort rows (one or a few per drive) are materialised once and feed
+    both the min/max/count aggregate and the exact quartiles.
+    """
+    rows = checkpointed(cohort_rows(readings))
     base = (rows.groupBy("failure")
             .agg(F.min("operating_hours").alias("min_hours"),
                  F.max("operating_hours").alias("max_hours"),
@@ -93,8 +98,8 @@ def non_failed_drive_hours(readings: DataFrame, accuracy: int = DEFAULT_ACCURACY
 
 def vault_hours_summary(readings: DataFrame) -> DataFrame:
     """Per vault, latest readings with exact min, lower median and max hours."""
-    latest = (latest_readings(readings).where(F.col("vault_id").isNotNull())
-              .select("vault_id", "failure", "s9_power_on_hours"))
+    latest = checkpointed(latest_readings(readings).where(F.col("vault_id").isNotNull())
+                          .select("vault_id", "failure", "s9_power_on_hours"))
     base = (latest.groupBy("vault_id")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count(F.when(F.col("failure") == 1, 1)).alias("failed"),
@@ -119,10 +124,10 @@ def hours_at_failure_by_model(readings: DataFrame) -> DataFrame:
     # be ordered, so they only count when the drive has no dated failure.
     first_day = Window.partitionBy("model", "serial_number").orderBy(
         F.col("date").asc_nulls_last())
-    first = (failed.withColumn("_rank", F.rank().over(first_day))
-             .where(F.col("_rank") == 1)
-             .groupBy("model", "serial_number")
-             .agg(F.max("s9_power_on_hours").alias("hours")))
+    first = checkpointed(failed.withColumn("_rank", F.rank().over(first_day))
+                         .where(F.col("_rank") == 1)
+                         .groupBy("model", "serial_number")
+                         .agg(F.max("s9_power_on_hours").alias("hours")))
     base = (first.groupBy("model")
             .agg(F.count(F.lit(1)).alias("failed_drives"),
                  F.min("hours").alias("min_hours"), F.max("hours").alias("max_hours")))
