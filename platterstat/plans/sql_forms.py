@@ -53,10 +53,13 @@ SELECT vault_id, count, models FROM ranked WHERE vault_id IS NOT NULL
 COHORT_HOURS_SQL = """
 WITH dated AS (
   SELECT * FROM readings WHERE serial_number IS NOT NULL AND date IS NOT NULL
+), latest_day AS (
+  SELECT serial_number, max(date) AS date FROM dated GROUP BY serial_number
 ), latest AS (
-  SELECT failure, s9_power_on_hours AS operating_hours
-  FROM (SELECT *, rank() OVER (PARTITION BY serial_number ORDER BY date DESC) AS rk FROM dated)
-  WHERE rk = 1 AND failure = {flag}
+  SELECT d.failure, d.s9_power_on_hours AS operating_hours
+  FROM dated d LEFT SEMI JOIN latest_day l
+    ON d.serial_number = l.serial_number AND d.date = l.date
+  WHERE d.failure = {flag}
 ), summary AS (
   SELECT min(operating_hours) AS min_hours,
          percentile_approx(operating_hours, array(0.25, 0.5, 0.75), {accuracy}) AS q,
