@@ -11,6 +11,7 @@ from platterstat.llm import (
     extendible_shards,
     language_id,
     license_scan,
+    ngram_trie,
     quality_rules,
     simhash_links,
     substring_dedup,
@@ -71,3 +72,11 @@ def assign_document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document, learned from six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = ngram_trie.score_texts(docs, docs.where(_row_class(7) != 2))
+    return scored.withColumn("held_out", _row_class(7) == 2).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
