@@ -21,6 +21,7 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,7 @@ MIN_PAIR_SHARE = 1e-6
 DISCOUNT = 0.75
 _LOW_BITS = 8
 _HELD_KEYS = 4_000_000
+_TEXTS_AT_ONCE = 64
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -65,7 +67,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _places(words: list[bytes], place_of: dict[bytes, int]) -> np.ndarray:
     """Places in the vocabulary; -1 for other words."""
-    return np.fromiter((place_of.get(word, -1) for word in words), np.int64, len(words))
+    return np.fromiter(map(place_of.get, words, repeat(-1)), np.int64, len(words))
 
 
 def _pair_keys(places: np.ndarray) -> np.ndarray:
@@ -147,7 +149,8 @@ class SuccessorTrie:
         context = keys // PAIR_WORDS
         # A bucket may hold successors of two contexts; the pointers keep to the right one.
         at = np.maximum(self._before_bucket(bucket), self.levels["first"][context])
-        end = np.minimum(self._before_bucket(bucket + 1), self.levels["first"][context + 1])
+        limit = np.minimum(self._before_bucket(bucket + 1), self.levels["first"][context + 1])
+        end = limit.copy()
         wanted, low = (keys & ((1 << _LOW_BITS) - 1)).astype(np.uint8), self.levels["low"]
         open_at = np.flatnonzero(at < end)
         while len(open_at):  # halve the ranges in step
@@ -156,23 +159,26 @@ class SuccessorTrie:
             at[open_at[below]] = middle[below] + 1
             end[open_at[~below]] = middle[~below]
             open_at = open_at[at[open_at] < end[open_at]]
-        limit = np.minimum(self._before_bucket(bucket + 1), self.levels["first"][context + 1])
         hit = at < limit
         hit[hit] = low[at[hit]] == wanted[hit]
         return np.where(hit, at, -1)
 
-    def gain(self, places: np.ndarray, word_logs: np.ndarray) -> float:
-        """Log-probability of a text's tokens beyond that of the first level."""
+    def gains(self, places: np.ndarray, word_logs: np.ndarray) -> np.ndarray:
+        """Log-probability of each token beyond that of the first level. Texts can
+        follow each other, as each ends with the token that the next begins after."""
         keys = _pair_keys(places)
         before = np.concatenate([[0], places[:-1]])
-        book = self.levels["book"]
-        contexts = before[(before >= 0) & (before < PAIR_WORDS)]
-        left = book[self.levels["rest"][contexts]].sum()
-        pairs = keys[keys >= 0]
-        at = self.find(pairs)
+        book, first = self.levels["book"], self.levels["first"]
+        gains = np.zeros(len(places))
+        left = (before >= 0) & (before < PAIR_WORDS)
+        gains[left] = book[self.levels["rest"][before[left]]]
+        has_successors = np.diff(first) > 0
+        pairs = np.flatnonzero(keys >= 0)
+        pairs = pairs[has_successors[before[pairs]]]
+        at = self.find(keys[pairs])
         pairs, at = pairs[at >= 0], at[at >= 0]
-        return float(left + (book[self.levels["code"][at]] - word_logs[pairs % PAIR_WORDS]
-                             - book[self.levels["rest"][pairs // PAIR_WORDS]]).sum())
+        gains[pairs] = book[self.levels["code"][at]] - word_logs[places[pairs]]
+        return gains
 
 
 def _count_pairs(shared):
@@ -234,12 +240,19 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
         trie = SuccessorTrie(levels.value).mapped()
         for texts in batches:
             rows = []
-            for text in raw_texts(texts):
-                found = tokens(text)
-                places = _places(found, place_of)
-                common = places[places >= 0]
-                rare = [found[i] for i in np.flatnonzero(places < 0).tolist()]
-                rows.append((len(found), len(common), float(logs[common].sum()), trie.gain(places, logs), rare))
+            raw = raw_texts(texts)
+            for start in range(0, len(raw), _TEXTS_AT_ONCE):
+                found = [tokens(text) for text in raw[start:start + _TEXTS_AT_ONCE]]
+                ends = np.cumsum([len(text) for text in found])
+                places = _places(list(chain.from_iterable(found)), place_of)
+                common = places >= 0
+                base = np.where(common, logs[places], 0)
+                starts = np.concatenate([[0], ends[:-1]])
+                sums = [np.add.reduceat(values, starts).tolist()
+                        for values in (common.astype(np.int64), base, trie.gains(places, logs))]
+                rare = [[text[i] for i in np.flatnonzero(~common[first:end]).tolist()]
+                        for text, first, end in zip(found, starts.tolist(), ends.tolist())]
+                rows += zip(map(len, found), *sums, rare)
             columns = zip(*rows) if rows else [[]] * 5
             kinds_of = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
             yield pa.StructArray.from_arrays([pa.array(list(c), kind) for c, kind in zip(columns, kinds_of)],

@@ -75,7 +75,7 @@ def fails_base(m: Column) -> Column:
 
 def fails_any(m: Column) -> Column:
     """Any rule, those included that only count towards the host's rate."""
-    length = m["word_chars"] / m["n_words"]
+    length = F.try_divide(m["word_chars"], m["n_words"])
     return (fails_base(m) | (m["n_symbols"] > MAX_SYMBOLS_PER_WORD * m["n_words"])
             | (m["n_dup_lines"] > MAX_DUPLICATE_LINE_SHARE * m["n_lines"])
             | ~length.between(*WORD_LENGTHS))
@@ -109,7 +109,7 @@ def host_rates(docs: DataFrame, text_col: str = "text", host_col: str = "source"
     measured = docs.where(F.col(host_col).isNotNull()).select(
         F.col(host_col).alias("host"), text_measures(F.col(text_col)).alias("m"))
     hosts = checkpointed(measured.groupBy("host").agg(
-        F.count("*").alias("n_docs"), F.sum(fails_any(F.col("m")).cast("long")).alias("n_failed")))
+        F.count("*").alias("n_docs"), F.count_if(fails_any(F.col("m"))).alias("n_failed")))
     alpha, beta = beta_prior(hosts)
     return hosts.withColumn("host_rate", (F.col("n_failed") + alpha)
                             / (F.col("n_docs") + alpha + beta))
