@@ -129,15 +129,20 @@ def top_models_per_vault(readings: DataFrame, k: int = 3) -> DataFrame:
 def failure_count_rollup(readings: DataFrame) -> DataFrame:
     """Failure counts at vault-day, day and whole-span level in one result.
 
-    ``rollup`` computes all three levels in one aggregation; the grouping id
-    labels each row, so a NULL vault at vault-day level is not mistaken for a
-    day subtotal.
+    ``rollup`` computes the first two levels in one aggregation; the grouping
+    id labels each row, so a NULL vault at vault-day level is not mistaken for
+    a day subtotal. The total is a count without groups, which gives a row
+    even when nothing failed.
     """
-    rolled = (failed_rows(readings).rollup("date", "vault_id")
-              .agg(F.count(F.lit(1)).alias("count"), F.grouping_id().alias("_gid")))
-    level = (F.when(F.col("_gid") == 0, "vault_day")
-             .when(F.col("_gid") == 1, "day").otherwise("total"))
-    return rolled.select(level.alias("level"), "date", "vault_id", "count")
+    failed = failed_rows(readings)
+    rolled = (failed.rollup("date", "vault_id")
+              .agg(F.count(F.lit(1)).alias("count"), F.grouping_id().alias("_gid"))
+              .where(F.col("_gid") < 3))
+    level = F.when(F.col("_gid") == 0, "vault_day").otherwise("day")
+    total = failed.agg(F.count(F.lit(1)).alias("count")).select(
+        F.lit("total").alias("level"), F.lit(None).cast("date").alias("date"),
+        F.lit(None).cast("bigint").alias("vault_id"), "count")
+    return rolled.select(level.alias("level"), "date", "vault_id", "count").unionByName(total)
 
 
 def vault_day_failure_histogram(readings: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterstat.operators.latest import latest_readings
@@ -120,12 +120,11 @@ def hours_at_failure_by_model(readings: DataFrame) -> DataFrame:
     """
     failed = readings.where((F.col("failure") == 1) & F.col("model").isNotNull()
                             & F.col("serial_number").isNotNull())
-    # Earliest failure day per (model, serial); rows with a NULL day cannot
-    # be ordered, so they only count when the drive has no dated failure.
-    first_day = Window.partitionBy("model", "serial_number").orderBy(
-        F.col("date").asc_nulls_last())
-    first = checkpointed(failed.withColumn("_rank", F.rank().over(first_day))
-                         .where(F.col("_rank") == 1)
+    # Earliest failure day per drive; rows with a NULL day cannot be ordered,
+    # so they only count when the drive has no dated failure.
+    days = failed.groupBy("serial_number").agg(F.min("date").alias("_first"))
+    first = checkpointed(failed.join(days, "serial_number")
+                         .where(F.col("date").eqNullSafe(F.col("_first")))
                          .groupBy("model", "serial_number")
                          .agg(F.max("s9_power_on_hours").alias("hours")))
     base = (first.groupBy("model")

@@ -14,7 +14,6 @@ from platterstat.operators.quantiles import DEFAULT_ACCURACY, QUARTILES, approx_
 from platterstat.session import checkpointed
 
 FREQUENT_SHARE = 0.05
-FREQUENT_ERROR = 0.01
 
 
 def approx_distinct_drives_by_model(readings: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -43,27 +42,12 @@ def approx_hours_quartiles_by_model(readings: DataFrame,
                           F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"))
 
 
-def frequent_models_sketch(readings: DataFrame, share: float = FREQUENT_SHARE,
-                           error: float = FREQUENT_ERROR) -> DataFrame:
-    """Models holding at least ``share`` of all readings, with lower-bound counts.
+def frequent_models_sketch(readings: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
+    """Models holding at least ``share`` of all readings, with their counts.
 
-    One scan builds a per-task summary: each task counts its models and keeps
-    only those above ``error`` times its own row count, so at most 1/error
-    entries per task reach the shuffle. Summed over tasks, a reported count
-    undercounts by at most ``error`` times the table size, which bounds both
-    the counts and which models may appear.
+    Each task sends one partial count per model, so one pass and a small
+    shuffle give exact counts; the total is summed from them.
     """
-    task = F.spark_partition_id()
-    # The per-task counts are the only pass over the readings; they are small
-    # (tasks x models) and materialised once, so the totals and the pruned
-    # summary below read them rather than the table.
-    local = checkpointed(readings.groupBy(task.alias("_task"), F.col("model")).agg(
-        F.count(F.lit(1)).alias("_n")))
-    task_rows = local.groupBy("_task").agg(F.sum("_n").alias("_task_rows"))
-    kept = (local.join(task_rows, "_task")
-            .where(F.col("model").isNotNull()
-                   & (F.col("_n") > F.col("_task_rows") * F.lit(error))))
-    summary = kept.groupBy("model").agg(F.sum("_n").alias("count"))
-    total = local.select(F.sum("_n")).scalar()
-    return summary.where(F.col("count") >= total * F.lit(share - error)).select(
-        "model", F.col("count").cast("bigint"))
+    counts = checkpointed(readings.groupBy("model").agg(F.count(F.lit(1)).alias("count")))
+    total = counts.select(F.sum("count")).scalar()
+    return counts.where(F.col("model").isNotNull() & (F.col("count") >= total * F.lit(share)))

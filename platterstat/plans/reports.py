@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from platterstat.operators import failures as fo
 from platterstat.operators import hours as ho
 from platterstat.operators import latest as lo
+from platterstat.operators import trends
 from platterstat.plans import sql_forms
 from platterstat.sources.readings import read_readings
 
@@ -198,3 +199,13 @@ def unwrap_union_field(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of readings in the table."""
     return read_readings(spark, data_dir).agg(F.count(F.lit(1)).alias("total_events"))
+
+
+def vault_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive days on which a vault had failures."""
+    return trends.vault_failure_streaks(read_readings(spark, data_dir))
+
+
+def model_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures per model and week, with the change from the week before."""
+    return trends.model_failure_trend(read_readings(spark, data_dir))

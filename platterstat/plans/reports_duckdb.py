@@ -177,7 +177,7 @@ failed AS (SELECT * FROM flat
            WHERE failure = 1 AND model IS NOT NULL AND serial_number IS NOT NULL),
 firsts AS (
   SELECT model, serial_number, max(s9_power_on_hours) AS hours FROM (
-    SELECT *, rank() OVER (PARTITION BY model, serial_number ORDER BY date ASC NULLS LAST) AS rk
+    SELECT *, rank() OVER (PARTITION BY serial_number ORDER BY date ASC NULLS LAST) AS rk
     FROM failed) WHERE rk = 1 GROUP BY ALL
 )
 SELECT model, count(*) AS failed_drives, min(hours) AS min_hours,

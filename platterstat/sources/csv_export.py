@@ -1,7 +1,7 @@
 """Headerless CSV exports of report results.
 
 Values with a comma, a quote or a line break are quoted, inner quotes are
-doubled, surrounding spaces are kept, and NULL is an empty field.
+doubled, surrounding spaces are kept, and NULL and empty text are empty fields.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ CSV_OPTIONS = {
     "header": "false",
     "quote": '"',
     "escape": '"',
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

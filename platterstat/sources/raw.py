@@ -38,7 +38,7 @@ def read_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RAW_READINGS)
 
 
-def scan_raw_csv(spark: SparkSession, path: str, max_columns: int = 64) -> DataFrame:
+def scan_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV drop files with their header, binding columns by name.
 
     ``path`` is a folder partitioned by ``file_name`` or a glob of the files,
@@ -63,6 +63,10 @@ def scan_raw_csv(spark: SparkSession, path: str, max_columns: int = 64) -> DataF
         name = F.col("file_name")
     else:
         name = F.concat_ws("/", F.element_at(parts, -2), F.element_at(parts, -1))
+    # As many fields as the widest header names; a quoted comma only adds a spare one.
+    header = F.substring_index("value", "\n", 1)
+    commas = F.length(header) - F.length(F.replace(header, F.lit(",")))
+    max_columns = (files.agg(F.max(commas)).first()[0] or 0) + 1
     generic = ", ".join(f"c{i} string" for i in range(max_columns))
     lines = files.select(
         "_path",
