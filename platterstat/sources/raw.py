@@ -50,7 +50,8 @@ def scan_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     parser, so quoted commas stay inside their field, and each wanted column
     is looked up by its name in that file's own header; a file with extra or
     reordered columns still binds correctly. Every field stays text, an empty
-    field is NULL, and a short line leaves its later fields NULL.
+    field is NULL, and a short line leaves its later fields NULL. A blank line
+    is no record, but counts in ``line_no``.
     ``file_name`` is the drop's ``dcNN/name.csv``: a ``file_name`` partition
     value when the folder is partitioned by it, else the last two path parts.
     """
@@ -72,7 +73,7 @@ def scan_raw_csv(spark: SparkSession, path: str) -> DataFrame:
         "_path",
         name.alias("file_name"),
         F.posexplode(F.split(F.regexp_replace("value", "\\r?\\n\\z", ""), "\\r?\\n"))
-        .alias("pos", "line"))
+        .alias("pos", "line")).where("line <> ''")
     parsed = lines.select(
         "_path", "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"),
         F.from_csv("line", generic, {"ignoreLeadingWhiteSpace": "false",
