@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType
 
+from platterstat.llm.words import row_values
 from platterstat.session import checkpointed
 
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -156,14 +158,18 @@ def part_dictionary(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "t
     codes = F.transform(F.sequence(F.lit(1), F.octet_length("piece")), lambda i: F.get(
         byte_token, F.conv(F.hex(F.substring(F.encode("piece", "UTF-8"), i, F.lit(1))), 16, 10).cast("int")))
     tasks = docs.sparkSession.sparkContext.defaultParallelism
-    merged = common.select(F.explode("pieces").alias("piece")).distinct().repartition(tasks, "piece").select(
-        "piece", fold_merges(codes, ranks).alias("ids")).toArrow()
+    # Written first, so that the large literal stands in a plan without shuffles, which isn't planned again.
+    pieces = checkpointed(common.select(F.explode("pieces").alias("piece")).distinct().repartition(tasks, "piece"))
+    merged = pieces.select("piece", fold_merges(codes, ranks).alias("ids")).toArrow()
+    ids = merged.column("ids").combine_chunks()
+    offsets, flat = ids.offsets.to_pylist(), ids.values.to_numpy(zero_copy_only=False).astype("<u4")
     # A piece that is a token stays whole, whatever its merges would lead to.
-    whole = {piece: ranks.get(piece.encode()) for piece in merged.column("piece").to_pylist()}
-    tokens = {row["piece"]: row["ids"] if whole[row["piece"]] is None else [whole[row["piece"]]]
-              for row in merged.to_pylist()}
-    return {row["part"]: np.hstack([tokens[piece] for piece in row["pieces"]]).astype("<u4").tobytes()
-            for row in common.toArrow().to_pylist() if row["pieces"]}
+    tokens = {piece: (flat[start:end] if (whole := ranks.get(piece.encode())) is None
+                      else np.array([whole], "<u4")).tobytes()
+              for piece, start, end in zip(merged.column("piece").to_pylist(), offsets, offsets[1:])}
+    parts = common.toArrow()
+    return {part: b"".join([tokens[piece] for piece in pieces]) for part, pieces
+            in zip(parts.column("part").to_pylist(), parts.column("pieces").to_pylist()) if pieces}
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> Column:
@@ -177,11 +183,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") ->
     @F.arrow_udf(ArrayType(IntegerType()))
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, table = shared.value
-        merge = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table,
-                                  special_tokens={})._core_bpe.encode_single_piece
+        encode_ordinary = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table,
+                                            special_tokens={}).encode_ordinary
 
         def tokens(text: str) -> bytes:
-            return b"".join([np.array(merge(piece.encode()), "<u4").tobytes() for piece in _SPLIT.findall(text)])
+            return array("I", encode_ordinary(text)).tobytes()
 
         @lru_cache(_REMEMBERED_PARTS)
         def rare(part: str) -> bytes:
@@ -189,8 +195,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") ->
 
         for texts in batches:
             rows = []
-            for text in texts.to_pylist():
-                first, parts = spaced_parts(text or "")
+            for text in texts:
+                first, parts = spaced_parts(text.as_py() or "")
                 rows.append(tokens(first) + b"".join([known.get(part) or rare(part) for part in parts]))
             ends = np.cumsum([0, *map(len, rows)]) // 4
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
@@ -206,9 +212,8 @@ def decode(docs: DataFrame, ids: Column, ranks: dict[bytes, int]) -> Column:
     @F.arrow_udf(BinaryType())
     def joined(arrays: pa.Array) -> pa.Array:
         token = shared.value.__getitem__
-        offsets, flat = arrays.offsets.to_pylist(), arrays.values.to_pylist()
-        return pa.array([b"".join(map(token, flat[start:end]))
-                         for start, end in zip(offsets, offsets[1:])], pa.binary())
+        # Ids become Python numbers one row at a time, as these take nine times the space.
+        return pa.array([b"".join(map(token, row.tolist())) for row in row_values(arrays)], pa.binary())
 
     return joined(ids)
 
