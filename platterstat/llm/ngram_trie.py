@@ -1,48 +1,47 @@
-"""Log-probabilities of texts under a bigram model kept in an Elias-Fano trie.
-
-The first level of the trie is the vocabulary with add-one probabilities; its
-counts cover every word of the training texts. The second level has, for each
-frequent word, the words that follow it often, with probabilities smoothed by an
-absolute discount. What the discount and rare successors leave over goes to the
-first level, scaled per context.
-
-The second level is compact. The successors of all contexts form one increasing
-sequence, kept as Elias-Fano code: low bits as they are, high bits as gaps in a
-bit vector. A monotone array points from a context to where its successors
-begin, and successors are numbered relative to it. Probabilities are rounded to
-256 values. Tasks map the levels into memory from a file.
-
-A successor makes up at least a fixed share of all training words, so there are
-at most ``1 / MIN_PAIR_SHARE`` of them, however large the corpus is.
+"""Log-probabilities of texts under a trigram model kept in an Elias-Fano trie.
+
+The trie has a node for every word, word pair and run of three words in the
+training texts, with its exact count; none is left out for being rare. A node is
+named by a 52-bit hash of the words on its path; with ten billion nodes, one
+unseen run in 400,000 is taken for a seen one.
+
+The trie is dealt out in shards by these names, so that common contexts are
+spread over many shards and no task or machine holds all of it. The nodes of a
+shard are kept as Elias-Fano code: low bits as they are, high bits as gaps in a
+bit vector. Texts are scored in chunks. A chunk asks each shard once for the
+counts of its distinct nodes, and scores its texts when all have answered.
+
+The probability of a word after a context is its share there, mixed with its
+probability after the context's last words; the latter counts as ``PRIOR``
+further sightings of the context. Single words have add-one probabilities.
 """
 
 from __future__ import annotations
 
-import tempfile
-from collections import Counter
 from collections.abc import Iterator
-from itertools import chain, repeat
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from platterstat.llm.words import raw_texts
-from platterstat.session import checkpointed
+from platterstat.llm.words import raw_texts, run_hashes, word_hashes
 
 #: The token after the last word; no word holds a space.
 END = b" "
-#: Words whose counts go to every task; those of other words are joined.
-COMMON_WORDS = 200_000
-#: Words that can be contexts and successors.
-PAIR_WORDS = 20_000
-MIN_PAIR_SHARE = 1e-6
-DISCOUNT = 0.75
-_LOW_BITS = 8
-_HELD_KEYS = 4_000_000
-_TEXTS_AT_ONCE = 64
+#: Weight of the shorter context for pairs and for runs of three words.
+PRIOR = (2000.0, 20.0)
+_NODE_BITS = 52
+_SHARD_BITS = 10
+_LOW_BITS = 32
+_NAME_BITS = _NODE_BITS - _SHARD_BITS
+_CHUNK_BYTES = 12_000_000
+_HELD_NODES = 4_000_000
+_COUNTED, _ASKED, _TEXTS = range(3)
+_SENT = "shard int, kind int, chunk long, data binary, counts binary"
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -50,92 +49,101 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def counted(counts: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()),
-                                           pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+def nodes_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes that end at each token, one row per level, and where texts begin.
 
-    counts: Counter = Counter()
-    for batch in batches:
-        for text in raw_texts(batch.column(0)):
-            counts.update(tokens(text))
-        if len(counts) > COMMON_WORDS * 2:
-            yield counted(counts)
-            counts = Counter()
-    yield counted(counts)
+    A text begins after an end. Its first token has no node on the third level,
+    which is written as 0. Odd names are single words.
+    """
+    found = [tokens(text) for text in texts]
+    sizes = np.array([len(text) for text in found])
+    starts = np.cumsum(sizes) - sizes
+    hashes = word_hashes([END, *chain.from_iterable(found)])
+    one, even, spare = np.uint64(1), ~np.uint64(1), np.uint64(64 - _NODE_BITS)
+    nodes = np.zeros((3, len(hashes) - 1), np.uint64)
+    nodes[0] = run_hashes(hashes, 1)[1:] >> spare | one
+    nodes[1] = run_hashes(hashes, 2) >> spare & even
+    nodes[2, 1:] = run_hashes(hashes, 3) >> spare & even
+    nodes[2, starts] = 0
+    return nodes, starts
 
 
-def _places(words: list[bytes], place_of: dict[bytes, int]) -> np.ndarray:
-    """Places in the vocabulary; -1 for other words."""
-    return np.fromiter(map(place_of.get, words, repeat(-1)), np.int64, len(words))
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers byte by byte, all lowest bytes first, so that small ones compress well."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _pair_keys(places: np.ndarray) -> np.ndarray:
-    """Context times ``PAIR_WORDS`` plus successor; -1 where either is rarer."""
-    before = np.concatenate([[0], places[:-1]])  # a text begins after an end, which is the first context
-    fits = (before >= 0) & (before < PAIR_WORDS) & (places >= 0) & (places < PAIR_WORDS)
-    return np.where(fits, before * PAIR_WORDS + places, -1)
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
-class SuccessorTrie:
-    """The second level: probabilities of successors by context.
+def _by_shard(nodes: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
+    """Where each shard's part of the increasing nodes begins and ends, and its packed gaps."""
+    edges = np.searchsorted(nodes >> np.uint64(_NAME_BITS), np.arange(2**_SHARD_BITS + 1, dtype=np.uint64)).tolist()
+    names = nodes & np.uint64((1 << _NAME_BITS) - 1)
+    gaps = np.diff(names, prepend=np.uint64(0))
+    firsts = [edge for edge in set(edges) if edge < len(nodes)]
+    gaps[firsts] = names[firsts]
+    for start, end in zip(edges, edges[1:]):
+        yield start, end, _packed(gaps[start:end])
 
-    ``levels`` is a dict of arrays: ``high`` (the bit vector, in words of 64),
-    ``zeros`` (zero bits before each of these), ``low``, ``first`` (where each
-    context's successors begin), ``code`` and ``rest`` (rounded
-    log-probabilities of successors, and of leaving the context), ``book``.
-    """
 
-    def __init__(self, levels: dict[str, np.ndarray]):
-        self.levels = levels
-
-    @staticmethod
-    def build(keys: np.ndarray, counts: np.ndarray, context_counts: np.ndarray,
-              word_shares: np.ndarray) -> SuccessorTrie:
-        """``keys`` increase; ``counts`` belong to them, ``context_counts`` and
-        ``word_shares`` (first-level probabilities) to the vocabulary."""
-        context, word = keys // PAIR_WORDS, keys % PAIR_WORDS
-        kept = (counts - DISCOUNT) / context_counts[context]
-        rest = 1 - np.bincount(context, kept, PAIR_WORDS)
-        chance = np.log10(kept + rest[context] * word_shares[word])
-        rest = np.log10(np.maximum(rest, 1e-9))
-        values = np.concatenate([chance, rest])
-        book = np.unique(np.quantile(values, np.linspace(0, 1, 256)))
-        # The exact zero of contexts without successors must survive the rounding.
-        book[np.abs(book).argmin()] = 0.0 if (rest == 0).any() else book[np.abs(book).argmin()]
-        middle = (book[1:] + book[:-1]) / 2
-        codes = np.searchsorted(middle, values).astype(np.uint8)
-        high = keys >> _LOW_BITS
-        size = len(keys) + (PAIR_WORDS * PAIR_WORDS >> _LOW_BITS) + 2
+def _sent(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)],
+                                      ["shard", "kind", "chunk", "data", "counts"])
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Slices of the batches with their texts, of ``_CHUNK_BYTES`` or one text more."""
+    for batch in batches:
+        texts = raw_texts(batch.column("text"))
+        start = size = 0
+        for end, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= _CHUNK_BYTES or end == len(texts):
+                yield batch.slice(start, end - start), texts[start:end]
+                start, size = end, 0
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, texts in _chunks(batches):
+        nodes, _ = nodes_of(texts)
+        nodes, counts = np.unique(nodes[nodes > 0], return_counts=True)
+        yield _sent([(shard, _COUNTED, None, names, _packed(counts[start:end]))
+                     for shard, (start, end, names) in enumerate(_by_shard(nodes)) if end > start])
+
+
+def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every shard is asked, as each also tells how many words it has counted."""
+    for part, texts in _chunks(batches):
+        chunk = part.column("row")[0].as_py()
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(part)
+        # Row numbers count within a partition, whose number is in the high bits.
+        yield _sent([((chunk + (chunk >> 33)) % 2**_SHARD_BITS, _TEXTS, chunk, sink.getvalue().to_pybytes(), None),
+                     *((shard, _ASKED, chunk, names, None)
+                       for shard, (_, _, names) in enumerate(_by_shard(np.unique(nodes_of(texts)[0]))))])
+
+
+class TrieShard:
+    """Increasing names of nodes, below ``2 ** _NAME_BITS``, as Elias-Fano code."""
+
+    def __init__(self, names: np.ndarray):
+        high = (names >> np.uint64(_LOW_BITS)).astype(np.int64)
+        size = len(names) + (1 << _NAME_BITS - _LOW_BITS) + 2
         bits = np.zeros(-(-size // 64) * 64, np.uint8)
-        bits[high + np.arange(len(keys))] = 1
-        packed = np.packbits(bits, bitorder="little").view("<u8")
-        ones = np.bitwise_count(packed).astype(np.int64)
-        return SuccessorTrie({
-            "high": packed, "zeros": np.concatenate([[0], np.cumsum(64 - ones)[:-1]]).astype(np.int32),
-            "low": (keys & ((1 << _LOW_BITS) - 1)).astype(np.uint8),
-            "first": np.searchsorted(context, np.arange(PAIR_WORDS + 1)).astype(np.int32),
-            "code": codes[:len(keys)], "rest": codes[len(keys):], "book": book})
-
-    def mapped(self) -> SuccessorTrie:
-        """The same trie with its levels in a memory-mapped file, deleted when closed."""
-        levels = {}
-        for name, values in self.levels.items():
-            if len(values):
-                with tempfile.TemporaryFile() as file:
-                    file.write(values.tobytes())
-                    file.flush()
-                    values = np.memmap(file, values.dtype, "r", shape=values.shape)
-            levels[name] = values
-        return SuccessorTrie(levels)
+        bits[high + np.arange(len(names))] = 1
+        self.high = np.packbits(bits, bitorder="little").view("<u8")
+        self.zeros = np.concatenate([[0], np.cumsum(64 - np.bitwise_count(self.high).astype(np.int64))[:-1]])
+        self.low = names.astype(np.uint32)
 
     def _before_bucket(self, bucket: np.ndarray) -> np.ndarray:
-        """How many keys have high bits below ``bucket``: the ones before its zero bit."""
-        zeros, high = self.levels["zeros"], self.levels["high"]
-        block = np.searchsorted(zeros, bucket, "left") - 1
-        block = np.maximum(block, 0)
-        left = bucket - zeros[block]  # the zero to find in this block, from 1
-        bits, at = ~high[block], np.zeros(len(bucket), np.int64)
+        """How many names have high bits below ``bucket``: the ones before its zero bit."""
+        block = np.maximum(np.searchsorted(self.zeros, bucket, "left") - 1, 0)
+        left = bucket - self.zeros[block]  # the zero to find in this block, from 1
+        bits, at = ~self.high[block], np.zeros(len(bucket), np.int64)
         for width in (32, 16, 8, 4, 2, 1):
             part = np.bitwise_count(bits >> at.astype(np.uint64) & np.uint64((1 << width) - 1)).astype(np.int64)
             beyond = part < left
@@ -143,70 +151,93 @@ class SuccessorTrie:
             at = np.where(beyond, at + width, at)
         return np.where(bucket > 0, block * 64 + at + 1 - bucket, 0)
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The place of each key in the level; -1 if it isn't there."""
-        bucket = keys >> _LOW_BITS
-        context = keys // PAIR_WORDS
-        # A bucket may hold successors of two contexts; the pointers keep to the right one.
-        at = np.maximum(self._before_bucket(bucket), self.levels["first"][context])
-        limit = np.minimum(self._before_bucket(bucket + 1), self.levels["first"][context + 1])
-        end = limit.copy()
-        wanted, low = (keys & ((1 << _LOW_BITS) - 1)).astype(np.uint8), self.levels["low"]
+    def find(self, names: np.ndarray) -> np.ndarray:
+        """The place of each name in the shard; -1 if it isn't there."""
+        bucket = (names >> np.uint64(_LOW_BITS)).astype(np.int64)
+        at, limit = self._before_bucket(bucket), self._before_bucket(bucket + 1)
+        end, wanted = limit.copy(), names.astype(np.uint32)
         open_at = np.flatnonzero(at < end)
         while len(open_at):  # halve the ranges in step
             middle = (at[open_at] + end[open_at]) // 2
-            below = low[middle] < wanted[open_at]
+            below = self.low[middle] < wanted[open_at]
             at[open_at[below]] = middle[below] + 1
             end[open_at[~below]] = middle[~below]
             open_at = open_at[at[open_at] < end[open_at]]
         hit = at < limit
-        hit[hit] = low[at[hit]] == wanted[hit]
+        hit[hit] = self.low[at[hit]] == wanted[hit]
         return np.where(hit, at, -1)
 
-    def gains(self, places: np.ndarray, word_logs: np.ndarray) -> np.ndarray:
-        """Log-probability of each token beyond that of the first level. Texts can
-        follow each other, as each ends with the token that the next begins after."""
-        keys = _pair_keys(places)
-        before = np.concatenate([[0], places[:-1]])
-        book, first = self.levels["book"], self.levels["first"]
-        gains = np.zeros(len(places))
-        left = (before >= 0) & (before < PAIR_WORDS)
-        gains[left] = book[self.levels["rest"][before[left]]]
-        has_successors = np.diff(first) > 0
-        pairs = np.flatnonzero(keys >= 0)
-        pairs = pairs[has_successors[before[pairs]]]
-        at = self.find(keys[pairs])
-        pairs, at = pairs[at >= 0], at[at >= 0]
-        gains[pairs] = book[self.levels["code"][at]] - word_logs[places[pairs]]
-        return gains
-
-
-def _count_pairs(shared):
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place_of = {word: place for place, word in enumerate(shared.value[0][:PAIR_WORDS])}
-
-        def merged(held: list[np.ndarray]) -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["pair", "n"])
-
-        held: list[np.ndarray] = []
-        size = 0
-        for batch in batches:
-            for text in raw_texts(batch.column(0)):
-                keys = _pair_keys(_places(tokens(text), place_of))
-                held.append(keys[keys >= 0])
-                size += len(held[-1])
-                if size > _HELD_KEYS:
-                    yield merged(held)
-                    held, size = [], 0
-        yield merged(held)
-
-    return counted
-
-
-_SCORED = StructType([StructField("n_tokens", LongType()), StructField("n_common", LongType()),
-                      StructField("base", DoubleType()), StructField("gain", DoubleType()),
-                      StructField("rare", ArrayType(BinaryType()))])
+
+def _merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Increasing names and the sums of their counts."""
+    if not held:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    names, counts = (np.concatenate(part) for part in zip(*held))
+    order = np.argsort(names, kind="stable")
+    names, counts = names[order], counts[order]
+    firsts = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
+    return names[firsts], np.add.reduceat(counts, firsts)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows come sorted by shard and kind, so a shard is complete when it is asked.
+
+    An answer has the shard's numbers of words and of different words, and the
+    counts asked for. Texts pass through.
+    """
+    for shard, rows in groupby(_rows(batches), itemgetter(0)):
+        held, size, trie = [], 0, None
+        for kind, group in groupby(rows, itemgetter(1)):
+            if kind == _COUNTED:
+                for *_, names, counts in group:
+                    held.append((np.cumsum(_unpacked(names), dtype=np.uint64), _unpacked(counts).astype(np.int64)))
+                    size += len(held[-1][0])
+                    if size > 2 * len(held[0][0]) + _HELD_NODES:
+                        held, size = [_merged(held)], 0
+            elif kind == _TEXTS:
+                for _, _, chunk, data, _ in group:
+                    yield _sent([(-1, kind, chunk, data, None)])
+            else:
+                names, counts = _merged(held)
+                trie, single = TrieShard(names), names & np.uint64(1) == 1
+                sums = [counts[single].sum(), single.sum()]
+                counts = np.append(counts, 0)  # what isn't found has the last place
+                del held, names
+                for some in batched(group, 64):
+                    asked = [np.cumsum(_unpacked(row[3]), dtype=np.uint64) for row in some]
+                    found = np.split(counts[trie.find(np.concatenate(asked))], np.cumsum([len(part) for part in asked])[:-1])
+                    yield _sent([(shard, kind, row[2], _packed(np.concatenate([sums, part])), None)
+                                 for row, part in zip(some, found)])
+
+
+def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows come sorted by chunk and shard, the texts first."""
+    for _, rows in groupby(_rows(batches), itemgetter(2)):
+        part = pa.ipc.open_stream(next(rows)[3]).read_next_batch()
+        answers = [_unpacked(row[3]).astype(np.int64) for row in rows]
+        total, kinds = (sum(int(answer[i]) for answer in answers) for i in (0, 1))
+        nodes, starts = nodes_of(raw_texts(part.column("text")))
+        _, places = np.unique(nodes, return_inverse=True)
+        word, pair, triple = np.concatenate([answer[2:] for answer in answers])[places.reshape(nodes.shape)]
+        base = (word + 1) / (total + kinds + 1)
+        before = np.concatenate([[0], word[:-1]])
+        before[starts] = word[np.append(starts[1:], len(word)) - 1]  # the end's count
+        chance = (pair + PRIOR[0] * base) / (before + PRIOR[0])
+        longer = (triple[1:] + PRIOR[1] * chance[1:]) / (pair[:-1] + PRIOR[1])
+        inner = np.ones(len(word), bool)
+        inner[starts] = False
+        chance[1:] = np.where(inner[1:], longer, chance[1:])
+        sizes = np.diff(starts, append=len(word))
+        yield pa.RecordBatch.from_arrays(
+            [part.column("doc_id"), pa.array(sizes), pa.array(np.add.reduceat((word > 0).astype(np.int64), starts)),
+             pa.array(np.full(len(starts), total)), pa.array(np.add.reduceat(np.log10(base), starts)),
+             pa.array(np.add.reduceat(np.log10(chance), starts))],
+            ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -217,54 +248,11 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     end. Repeated rows are scored one by one. Without training texts, every token
     has probability one.
     """
-    context = docs.sparkSession.sparkContext
-    counts = checkpointed(training.select(text_col).mapInArrow(_count_words, "word binary, n long").groupBy(
-        "word").agg(F.sum("n").alias("n")))
-    total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # The end comes first, so that texts can begin after it.
-    top = counts.orderBy(F.col("word") != F.lit(END), F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
-    words, seen = top.column("word").to_pylist(), top.column("n").to_numpy().astype(np.int64)
-    size = total + kinds + 1
-    shared = context.broadcast((words, np.log10((seen + 1) / size)))
-    pairs = training.select(text_col).mapInArrow(_count_pairs(shared), "pair long, n long").groupBy("pair").agg(
-        F.sum("n").alias("n")).where(F.col("n") >= max(2, MIN_PAIR_SHARE * total)).orderBy("pair").toArrow()
-    padded = np.ones(PAIR_WORDS, np.int64)
-    padded[:len(seen[:PAIR_WORDS])] = seen[:PAIR_WORDS]
-    levels = context.broadcast(SuccessorTrie.build(
-        pairs.column("pair").to_numpy().astype(np.int64), pairs.column("n").to_numpy(), padded, (padded + 1) / size).levels)
-
-    @F.arrow_udf(_SCORED)
-    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known, logs = shared.value
-        place_of = {word: place for place, word in enumerate(known)}
-        trie = SuccessorTrie(levels.value).mapped()
-        for texts in batches:
-            rows = []
-            raw = raw_texts(texts)
-            for start in range(0, len(raw), _TEXTS_AT_ONCE):
-                found = [tokens(text) for text in raw[start:start + _TEXTS_AT_ONCE]]
-                ends = np.cumsum([len(text) for text in found])
-                places = _places(list(chain.from_iterable(found)), place_of)
-                common = places >= 0
-                base = np.where(common, logs[places], 0)
-                starts = np.concatenate([[0], ends[:-1]])
-                sums = [np.add.reduceat(values, starts).tolist()
-                        for values in (common.astype(np.int64), base, trie.gains(places, logs))]
-                rare = [[text[i] for i in np.flatnonzero(~common[first:end]).tolist()]
-                        for text, first, end in zip(found, starts.tolist(), ends.tolist())]
-                rows += zip(map(len, found), *sums, rare)
-            columns = zip(*rows) if rows else [[]] * 5
-            kinds_of = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
-            yield pa.StructArray.from_arrays([pa.array(list(c), kind) for c, kind in zip(columns, kinds_of)],
-                                             _SCORED.names)
-
-    parts = checkpointed(docs.select(F.col(id_col).alias("doc_id"), scored(F.col(text_col)).alias("s")).select(
-        "doc_id", "s.*", F.monotonically_increasing_id().alias("row")))
-    log = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(size)))
-    rare = parts.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row").agg(
-        F.count("n").alias("n_rare"), F.sum(log).alias("rare_base"))
-    none = F.lit(0.0)
-    base = F.col("base") + F.coalesce("rare_base", none)
-    return parts.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"))
+    counted = training.select(F.col(text_col).alias("text")).mapInArrow(_count, _SENT)
+    asked = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
+                        F.col(text_col).alias("text")).mapInArrow(_ask, _SENT)
+    answers = counted.union(asked).repartition("shard").sortWithinPartitions("shard", "kind").mapInArrow(_answer, _SENT)
+    scored = StructType([StructField("doc_id", docs.schema[id_col].dataType),
+                         *(StructField(name, LongType()) for name in ("n_tokens", "n_known", "train_tokens")),
+                         StructField("base_score", DoubleType()), StructField("score", DoubleType())])
+    return answers.repartition("chunk").sortWithinPartitions("chunk", "shard").mapInArrow(_score, scored)

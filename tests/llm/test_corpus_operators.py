@@ -214,13 +214,47 @@ def test_text_probabilities(docs, texts):
         assert row["train_tokens"] == total and row["score"] < 0
 
 
+def test_rare_words_and_their_runs_count_in_a_large_corpus(spark):
+    # Made-up words: 25,000 common ones, and a phrase of rare ones that is seen twice.
+    common = [(i, " ".join(f"w{k}" for k in range(i * 250, i * 250 + 250)) + " ") for i in range(100)]
+    phrase = "quorl besnit vamdo"
+    training = spark.createDataFrame([(i, text * 10) for i, text in common] + [(100, phrase), (101, phrase)],
+                                     "doc_id long, text string")
+    docs = spark.createDataFrame([(0, phrase), (1, "vamdo besnit quorl")], "doc_id long, text string")
+    seen, shuffled = ngram_trie.score_texts(docs, training).orderBy("doc_id").collect()
+    assert seen["base_score"] == pytest.approx(shuffled["base_score"])
+    assert seen["score"] > shuffled["score"] + 3
+
+
+def test_probabilities_after_a_context_sum_to_one(spark):
+    training = spark.createDataFrame([(0, "a b a c"), (1, "a b b"), (2, "c a b a")], "doc_id long, text string")
+    words = ["a", "b", "c", "unseen"]
+    texts = ["a b", *(f"a b {word}" for word in words)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row["doc_id"]: row["score"] for row in ngram_trie.score_texts(docs, training).collect()}
+    counts = Counter(tuple(run[i:i + n]) for text in ("a b a c", "a b b", "c a b a") for run in [["", *text.split(), ""]]
+                     for n in (1, 2, 3) for i in range(len(run) - n + 1))
+
+    def chance(*run):
+        if len(run) == 1:
+            return (counts[run] / (2 if run == ("",) else 1) + 1) / (14 + 4 + 1)
+        prior = ngram_trie.PRIOR[len(run) - 2]
+        context = counts[run[:-1]] / (2 if run[:-1] == ("",) else 1)
+        return (counts[run] + prior * chance(*run[1:])) / (context + prior)
+
+    for i, text in enumerate(texts):
+        run = ["", *text.split(), ""]
+        every = [chance(*run[:2]), *(chance(*run[k:k + 3]) for k in range(len(run) - 2))]
+        assert found[i] == pytest.approx(np.log10(every).sum())
+    assert sum(chance("a", "b", word) for word in ["", *words]) == pytest.approx(1)
+
+
 def test_trie_finds_exactly_its_keys():
     draw = np.random.default_rng(1)
-    size = ngram_trie.PAIR_WORDS
-    keys = np.unique(draw.integers(0, size * size, 50_000))
-    trie = ngram_trie.SuccessorTrie.build(keys, np.full(len(keys), 5), np.full(size, 1000), np.full(size, 1e-5)).mapped()
-    assert (trie.find(keys) == np.arange(len(keys))).all()
-    others = np.setdiff1d(draw.integers(0, size * size, 50_000), keys)
+    names = np.unique(draw.integers(0, 1 << 42, 50_000, np.uint64) >> np.uint64(10) << np.uint64(3))
+    trie = ngram_trie.TrieShard(names)
+    assert (trie.find(names) == np.arange(len(names))).all()
+    others = np.setdiff1d(np.concatenate([names + np.uint64(1), draw.integers(0, 1 << 42, 50_000, np.uint64)]), names)
     assert (trie.find(others) == -1).all()
 
 
