@@ -276,6 +276,16 @@ def test_licence_notices(spark):
     assert found == [(0, "Apache-2.0"), (2, "GPL-3.0")]
 
 
+def test_licence_notices_within_longer_text(spark):
+    # Made-up notices.
+    texts = ["Copyright 2024 Foo Inc. Released under the MIT License. See LICENSE for details.",
+             "The tool was written in spring. It is licensed under the Apache\nLicense, Version 2.0. Later it was\nrewritten.",
+             "Licensed under the Apache License, Version 1.1."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [(row["doc_id"], row["license"]) for row in license_scan.scan_licenses(docs).orderBy("doc_id").collect()]
+    assert found == [(0, "MIT"), (1, "Apache-2.0")]
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def record(i, url, day, status, **headers):
         return i, url, f"2025-01-{day:02} 00:00:00" if day else None, status, {k.replace("_", "-"): v for k, v in headers.items()}
