@@ -2,7 +2,8 @@
 
 A passage is a window of 20 consecutive words. Every word goes that lies in a
 window whose words also start earlier: in a document with a smaller id, or
-earlier in the same one.
+earlier in the same one. Rows with the same id, or none, are documents of their
+own, in the order of the rows.
 
 A suffix tree of the corpus would show such windows as nodes at a depth of 20
 words or more with several leaves below. The tree is never built as a whole:
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from platterstat.llm.words import raw_texts, row_values, run_hashes, word_hashes
+from platterstat.session import new_run_dir
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 5
@@ -55,16 +57,16 @@ def window_anchors(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def _anchor_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document and anchor hash: in how many places it is an anchor."""
     for batch in batches:
-        ids, found, times = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-        for doc, text in zip(batch.column("id").to_pylist(), raw_texts(batch.column("text"))):
+        keys, found, times = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        for key, text in zip(batch.column("key").to_pylist(), raw_texts(batch.column("text"))):
             at, runs = window_anchors(text.split())
             hashes, counts = np.unique(runs[np.unique(at)], return_counts=True)
-            ids.append(np.full(len(hashes), doc))
+            keys.append(np.full(len(hashes), key))
             found.append(hashes)
             times.append(counts)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(ids)), pa.array(np.concatenate(found).view(np.int64)),
-             pa.array(np.concatenate(times))], ["id", "anchor", "times"])
+            [pa.array(np.concatenate(keys)), pa.array(np.concatenate(found).view(np.int64)),
+             pa.array(np.concatenate(times))], ["key", "anchor", "times"])
 
 
 def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,13 +74,13 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     ``start`` is the word at which the first of the ``windows`` begins.
     """
-    names = ["prefix", "words", "windows", "id", "start"]
+    names = ["prefix", "words", "windows", "id", "key", "start"]
     for batch in batches:
-        rows: dict[tuple[int, bytes, int], tuple[int, int]] = {}
+        rows: dict[tuple[int, bytes, int], tuple[int, int, int]] = {}
         texts = raw_texts(batch.column("row").field("text"))
-        for doc, text, shared, crowded in zip(batch.column("id").to_pylist(), texts,
-                                              row_values(batch.column("shared")),
-                                              row_values(batch.column("crowded"))):
+        for doc, row, text, shared, crowded in zip(batch.column("id").to_pylist(), batch.column("key").to_pylist(),
+                                                   texts, row_values(batch.column("shared")),
+                                                   row_values(batch.column("crowded"))):
             if not len(shared) + len(crowded):
                 continue
             words = text.split()
@@ -98,32 +100,32 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for first, count, prefix in pieces:
                 key = (prefix, joined[ends[first - 1] if first else 0:
                                       ends[first + count + WINDOW_WORDS - 2] - 1], count)
-                place = (doc, first)
+                place = (doc, row, first)
                 if rows.setdefault(key, place) > place:
                     rows[key] = place
         columns = [[*k, *v] for k, v in rows.items()]
-        types = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+        types = [pa.int64(), pa.binary(), *[pa.int64()] * 4]
         yield pa.RecordBatch.from_arrays(
             [pa.array([row[i] for row in columns], kind) for i, kind in enumerate(types)], names)
 
 
-def earliest_windows(fragments: list[tuple[bytes, int, int, int]]) -> list[int]:
-    """For each ``(words, windows, id, start)`` of one prefix, a bit per window:
+def earliest_windows(fragments: list[tuple[bytes, int, int, int, int]]) -> list[int]:
+    """For each ``(words, windows, id, key, start)`` of one prefix, a bit per window:
     1 if no equal window of the group starts earlier."""
     if len(fragments) == 1 and fragments[0][1] == 1:
         return [1]
     leaves = []
-    for row, (words, windows, doc, start) in enumerate(fragments):
+    for row, (words, windows, doc, key, start) in enumerate(fragments):
         spaces = [-1]
         for _ in range(WINDOW_WORDS + windows - 2):
             spaces.append(words.index(b" ", spaces[-1] + 1))
         spaces.append(len(words))
-        leaves += [(words[spaces[i] + 1:spaces[i + WINDOW_WORDS]], doc, start + i, row, i)
+        leaves += [(words[spaces[i] + 1:spaces[i + WINDOW_WORDS]], doc, key, start + i, row, i)
                    for i in range(windows)]
     leaves.sort()
     bits = [0] * len(fragments)
     node = None
-    for suffix, _, _, row, i in leaves:
+    for suffix, _, _, _, row, i in leaves:
         if suffix != node:
             node = suffix
             bits[row] |= 1 << i
@@ -136,22 +138,22 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     out: list[tuple[int, int, int]] = []
 
     def close() -> None:
-        out.extend((doc, start, bits) for (_, _, doc, start), bits
+        out.extend((key, start, bits) for (_, _, _, key, start), bits
                    in zip(group, earliest_windows(group)) if bits)
 
     def flush() -> pa.RecordBatch:
         table = np.array(out, np.int64).reshape(-1, 3)
         out.clear()
         return pa.RecordBatch.from_arrays([pa.array(table[:, i]) for i in range(3)],
-                                          ["id", "start", "bits"])
+                                          ["key", "start", "bits"])
 
     for batch in batches:
         columns = [batch.column(i).to_pylist() for i in range(batch.num_columns)]
-        for key, *fragment in zip(*columns):
-            if key != prefix:
+        for found, *fragment in zip(*columns):
+            if found != prefix:
                 if group:
                     close()
-                prefix, group = key, []
+                prefix, group = found, []
             group.append(tuple(fragment))
         yield flush()
     if group:
@@ -191,26 +193,29 @@ def _without_repeats(texts: pa.Array, anchors: pa.Array, starts: pa.Array, bits:
 
 def _cleaned(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``row`` (the input row, its text under ``text`` too) and ``cleaned``."""
-    key = F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID))
+    spark = docs.sparkSession
+    # Rows are stored with their keys, as a second reading of the input could number them otherwise.
+    folder = new_run_dir(spark, "substring_dedup")
     # The row travels whole in both uses below, so that its shuffle is shared.
-    packed = docs.select(key.alias("id"), F.struct(
+    docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("id"),
+                F.monotonically_increasing_id().alias("key"), F.struct(
         F.col(text_col).alias("text"),
         F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != text_col)).alias("rest")
-    ).alias("row"))
-    anchors = docs.select(key.alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _anchor_counts, "id long, anchor long, times long")
+    ).alias("row")).write.option("compression", "zstd").parquet(folder)
+    packed = spark.read.parquet(folder)
+    anchors = packed.select("key", "row.text").mapInArrow(_anchor_counts, "key long, anchor long, times long")
     repeated = anchors.groupBy("anchor").agg(F.sum("times").alias("total")).where("total > 1")
-    lists = anchors.join(repeated, "anchor").groupBy("id").agg(
+    lists = anchors.join(repeated, "anchor").groupBy("key").agg(
         F.collect_set(F.when(F.col("total") <= GROUP_SUFFIXES, F.col("anchor"))).alias("shared"),
         F.collect_set(F.when(F.col("total") > GROUP_SUFFIXES, F.col("anchor"))).alias("crowded"))
-    marked = packed.join(lists, "id", "left")
+    marked = packed.join(lists, "key", "left")
     stays = marked.mapInArrow(
-        _fragments, "prefix long, words binary, windows long, id long, start long"
+        _fragments, "prefix long, words binary, windows long, id long, key long, start long"
     ).repartition("prefix").sortWithinPartitions("prefix").mapInArrow(
-        _subtrees, "id long, start long, bits long").groupBy("id").agg(
+        _subtrees, "key long, start long, bits long").groupBy("key").agg(
         F.collect_list(F.struct("start", "bits")).alias("stays"))
     none = F.array().cast("array<bigint>")
-    return marked.join(stays, "id", "left").select("row", _without_repeats(
+    return marked.join(stays, "key", "left").select("row", _without_repeats(
         F.col("row.text"), F.coalesce(F.concat("shared", "crowded"), none),
         F.coalesce("stays.start", none), F.coalesce("stays.bits", none)).alias("cleaned"))
 
@@ -219,8 +224,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """One row per input row: ``doc_id, n_words, n_removed, kept_text`` (the
     words that stay, joined by one space).
 
-    A null text has no words. Documents without an id count as one that comes
-    last; repeated rows of an id are one document and get the same result.
+    A null text has no words. Documents without an id come last. Of rows with
+    the same id, or none, the first in the table counts as the earlier document.
     Other columns are ignored; an empty table gives an empty result.
     """
     cleaned = _cleaned(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")),

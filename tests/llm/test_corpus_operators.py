@@ -153,6 +153,18 @@ def test_repeated_passages(docs, texts, limit, monkeypatch):
     assert all(changed[i]["text"] == (kept if gone else texts[i]) for i, (_, gone, kept) in expected.items())
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_rows_without_an_id_of_their_own_are_compared(spark, doc_id):
+    passage = " ".join(f"p{i}" for i in range(30))
+    long = " ".join(f"a{i}" for i in range(200)) + f" {passage}"
+    rows = [(doc_id, long), (doc_id, f"{passage} end"), (doc_id, f"start {passage}"), (3, "other words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = sorted((row["doc_id"] is None, row["doc_id"], row["n_removed"], row["kept_text"])
+                   for row in substring_dedup.remove_repeats(docs).collect())
+    assert found == [(False, 3, 0, "other words"), *((doc_id is None, doc_id, n, text) for n, text in
+                                                    [(0, long), (30, "end"), (30, "start")])]
+
+
 def test_tokens_match_the_tokenizer_library(docs, texts):
     path = byte_bpe.default_ranks_path()
     with open(path, "rb") as lines:
