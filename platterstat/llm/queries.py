@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterstat.llm import (
     byte_bpe,
+    conversation_trie,
     decontaminate,
+    exact_matches,
     extendible_shards,
     language_id,
     license_scan,
+    merkle_manifest,
     ngram_trie,
     quality_rules,
     simhash_links,
@@ -80,3 +85,32 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = ngram_trie.score_texts(docs, docs.where(_row_class(7) != 2))
     return scored.withColumn("held_out", _row_class(7) == 2).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, and what it finds when a fifth of the texts lose their capitals."""
+    docs = read_table(spark, data_dir, "documents")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaf = merkle_manifest.record_digest(*fields, F.col("text"))
+    reread = F.when(_row_class(5) == 0, merkle_manifest.record_digest(*fields, small)).otherwise(leaf)
+    proved = merkle_manifest.prove(docs.select("doc_id", "source", leaf.alias("leaf"), reread.alias("reread")),
+                                   "leaf", ["doc_id"], "source")
+    return proved.select("doc_id", "leaf", "subroot", "root", merkle_manifest.path_digest(F.col("path")).alias("proof_sha256"),
+                         merkle_manifest.fold(F.col("reread"), F.col("path")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def match_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding, by inner products of whole numbers."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", F.transform(
+        F.col("embedding").cast("array<double>"), lambda x: F.floor(64 * x).cast("double")).alias("embedding"))
+    return exact_matches.best_matches(vectors.where("vec_id % 20 = 0"), vectors, 20, "vec_id", "embedding").select(
+        "query_id", "rank", F.col("match_id").alias("vec_id"), "score")
+
+
+def share_conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trie of conversations whose first turns come from every fifth one."""
+    return conversation_trie.prefix_trie(
+        read_table(spark, data_dir, "conversations"), F.expr("conv_id - conv_id % 5"),
+        F.crc32(F.col("conv_id").cast("string")) % 9, max_head=8)
