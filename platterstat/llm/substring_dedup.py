@@ -196,9 +196,8 @@ def _cleaned(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     spark = docs.sparkSession
     # Rows are stored with their keys, as a second reading of the input could number them otherwise.
     folder = new_run_dir(spark, "substring_dedup")
-    # The row travels whole in both uses below, so that its shuffle is shared.
-    docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("id"),
-                F.monotonically_increasing_id().alias("key"), F.struct(
+    # Both uses below need the key and the whole row, no more, so that they share one shuffle of the texts.
+    docs.select(F.monotonically_increasing_id().alias("key"), F.struct(
         F.col(text_col).alias("text"),
         F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != text_col)).alias("rest")
     ).alias("row")).write.option("compression", "zstd").parquet(folder)
@@ -209,7 +208,8 @@ def _cleaned(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.collect_set(F.when(F.col("total") <= GROUP_SUFFIXES, F.col("anchor"))).alias("shared"),
         F.collect_set(F.when(F.col("total") > GROUP_SUFFIXES, F.col("anchor"))).alias("crowded"))
     marked = packed.join(lists, "key", "left")
-    stays = marked.mapInArrow(
+    doc = F.coalesce(F.col(f"row.rest.`{id_col}`").cast("long"), F.lit(_LAST_ID))
+    stays = marked.withColumn("id", doc).mapInArrow(
         _fragments, "prefix long, words binary, windows long, id long, key long, start long"
     ).repartition("prefix").sortWithinPartitions("prefix").mapInArrow(
         _subtrees, "key long, start long, bits long").groupBy("key").agg(
