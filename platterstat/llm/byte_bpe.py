@@ -24,11 +24,11 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructField, StructType
 
-from platterstat.llm.words import row_values
 from platterstat.session import checkpointed
 
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -39,9 +39,11 @@ DICTIONARY_PARTS = 100_000
 #: Longer pieces are left to the tokenizer library, as a fold visits every byte for every merge.
 MAX_FOLDED_BYTES = 32
 #: Distinct parts counted in a task before it passes the counts on.
-_COUNTED_PARTS = 500_000
+_COUNTED_PARTS = 250_000
 #: Rarer parts whose tokens a task remembers.
-_REMEMBERED_PARTS = 200_000
+_REMEMBERED_PARTS = 50_000
+#: Texts encoded before a task passes them on.
+_SLICE_BYTES = 8 << 20
 _RANK_BITS = 20
 
 
@@ -172,57 +174,56 @@ def part_dictionary(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "t
             in zip(parts.column("part").to_pylist(), parts.column("pieces").to_pylist()) if pieces}
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> Column:
-    """An ``array<int>`` column of token ids for ``docs``.
+def _coder(shared: Broadcast):
+    """Rows ``doc_id, text`` to ``doc_id, ids, decoded``, one slice of texts at a time."""
 
-    A null text counts as empty and has no tokens; special tokens in a text are
-    ordinary text. The dictionary is built from ``docs`` when this is called.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast((part_dictionary(docs, ranks, text_col), ranks))
-
-    @F.arrow_udf(ArrayType(IntegerType()))
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known, table = shared.value
-        encode_ordinary = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table,
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, ranks = shared.value
+        pieces = {rank: token for token, rank in ranks.items()}
+        encode_ordinary = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks,
                                             special_tokens={}).encode_ordinary
 
         def tokens(text: str) -> bytes:
             return array("I", encode_ordinary(text)).tobytes()
 
-        @lru_cache(_REMEMBERED_PARTS)
+        remembered = lru_cache(_REMEMBERED_PARTS)(lambda part: tokens(" " + part))
+
         def rare(part: str) -> bytes:
-            return tokens(" " + part)
+            # Long parts seldom return, and would fill the memory.
+            return remembered(part) if len(part) < MAX_FOLDED_BYTES else tokens(" " + part)
 
-        for texts in batches:
-            rows = []
-            for text in texts:
+        def coded(part: pa.RecordBatch) -> pa.RecordBatch:
+            rows, decoded = [], []
+            for text in part.column("text"):
                 first, parts = spaced_parts(text.as_py() or "")
                 rows.append(tokens(first) + b"".join([known.get(part) or rare(part) for part in parts]))
+                decoded.append(b"".join(map(pieces.__getitem__, array("I", rows[-1]))))
             ends = np.cumsum([0, *map(len, rows)]) // 4
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                           pa.array(np.frombuffer(b"".join(rows), "<i4")))
-
-    return ids(F.col(text_col))
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4")))
+            return pa.RecordBatch.from_arrays([part.column("doc_id"), ids, pa.array(decoded, pa.binary())],
+                                              ["doc_id", "ids", "decoded"])
 
+        for batch in batches:
+            size = max(1, len(batch) * _SLICE_BYTES // max(batch.nbytes, 1))
+            for start in range(0, len(batch), size):
+                yield coded(batch.slice(start, size))
 
-def decode(docs: DataFrame, ids: Column, ranks: dict[bytes, int]) -> Column:
-    """The bytes of an array of token ids: the tokens' bytes in a row."""
-    shared = docs.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
-
-    @F.arrow_udf(BinaryType())
-    def joined(arrays: pa.Array) -> pa.Array:
-        token = shared.value.__getitem__
-        # Ids become Python numbers one row at a time, as these take nine times the space.
-        return pa.array([b"".join(map(token, row.tolist())) for row in row_values(arrays)], pa.binary())
-
-    return joined(ids)
+    return code
 
 
 def tokenize(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id",
              text_col: str = "text") -> DataFrame:
     """One row per input row: ``doc_id, ids, decoded`` (the bytes that the ids
-    stand for, equal to the text's). Repeated rows are encoded one by one, other
-    columns are ignored, and an empty table gives an empty result."""
+    stand for, equal to the text's).
+
+    A null text counts as empty and has no tokens; special tokens in a text are
+    ordinary text. Repeated rows are encoded one by one, other columns are ignored,
+    and an empty table gives an empty result. The dictionary of frequent parts is
+    built from ``docs`` when this is called.
+    """
     ranks = read_ranks(ranks_path or default_ranks_path())
-    encoded = docs.select(F.col(id_col).alias("doc_id"), encode(docs, ranks, text_col).alias("ids"))
-    return encoded.withColumn("decoded", decode(docs, F.col("ids"), ranks))
+    shared = docs.sparkSession.sparkContext.broadcast((part_dictionary(docs, ranks, text_col), ranks))
+    coded = StructType([StructField("doc_id", docs.schema[id_col].dataType), StructField("ids", ArrayType(IntegerType())),
+                        StructField("decoded", BinaryType())])
+    # Both ways in one function, so that a task needs one Python process.
+    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(_coder(shared), coded)
