@@ -4,8 +4,8 @@ A linear support vector machine per family tells families apart. Within a
 family, where languages resemble each other, one machine for each pair of
 languages votes. Features are hashed runs of three bytes over the whole text.
 
-The machines are fitted on the driver to a sample of labelled rows, of about
-``SAMPLE_ROWS`` in all and shared out evenly over the languages. Predictions run
+The machines are fitted on the driver to a sample of labelled texts, of
+``SAMPLE_ROWS`` at most and shared out evenly over the languages. Predictions run
 in the tasks; the model's size depends on the number of languages only.
 """
 
@@ -15,7 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StringType, StructField, StructType
 
@@ -67,17 +67,22 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
         sample_rows: int = SAMPLE_ROWS) -> dict:
     """The model: its families, with their machines and those of their languages.
 
-    Rows without a text or language teach nothing. The sample depends on the
-    texts alone, not on how the rows are stored.
+    Rows without a text or language teach nothing. The sample has ``sample_rows``
+    different texts at most, but one of each language at least. It depends on the
+    texts alone, not on how the rows are stored or how often a text is repeated.
     """
     usable = labelled.where(F.col(text_col).rlike(r"\p{L}") & F.col(lang_col).isNotNull()).select(
         F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    counts = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
-    if not counts:
+    hashed = usable.withColumn("hash", F.xxhash64("text"))
+    n_langs = usable.agg(F.count_distinct("lang")).first()[0]
+    if not n_langs:
         return {"families": [], "machines": np.empty((0, FEATURES + 1)), "languages": {}}
-    shares = F.create_map(*(F.lit(value) for lang, count in counts.items()
-                            for value in (lang, min(1.0, sample_rows / len(counts) / count))))
-    sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000)
+    # The texts with the lowest hashes of each language; copies count once.
+    lowest = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    last = hashed.select("lang", "hash").distinct().withColumn("n", lowest).where(
+        F.col("n") <= max(1, sample_rows // n_langs)).groupBy("lang").agg(F.max("hash").alias("last")).collect()
+    last_of = F.create_map(*(F.lit(value) for row in last for value in row))
+    sample = hashed.where(F.col("hash") <= last_of[F.col("lang")]).groupBy("lang", "hash").agg(F.first("text").alias("text"))
     # Features instead of texts go to the driver: a text may be of any length.
     table = sample.select("lang", _features("text").alias("features")).toArrow()
     rows = np.frombuffer(b"".join(table.column("features").to_pylist()), np.float32).reshape(-1, FEATURES)

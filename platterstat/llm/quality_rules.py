@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from platterstat.llm.words import raw_texts
-from platterstat.session import checkpointed
+from platterstat.session import new_run_dir
 
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -108,8 +108,11 @@ def host_rates(docs: DataFrame, text_col: str = "text", host_col: str = "source"
     """
     measured = docs.where(F.col(host_col).isNotNull()).select(
         F.col(host_col).alias("host"), text_measures(F.col(text_col)).alias("m"))
-    hosts = checkpointed(measured.groupBy("host").agg(
-        F.count("*").alias("n_docs"), F.count_if(fails_any(F.col("m"))).alias("n_failed")))
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "quality_rules")
+    # Read back from files, the list has a known size, so that joins with it needn't shuffle texts if it is small.
+    measured.groupBy("host").agg(F.count("*").alias("n_docs"), F.count_if(fails_any(F.col("m"))).alias("n_failed")
+                                 ).write.parquet(folder)
+    hosts = spark.read.parquet(folder)
     alpha, beta = beta_prior(hosts)
     return hosts.withColumn("host_rate", (F.col("n_failed") + alpha)
                             / (F.col("n_docs") + alpha + beta))

@@ -15,6 +15,7 @@ Only the survivors are compared bit by bit.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -194,5 +195,6 @@ def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     or go together. All columns stay as they are.
     """
     linked = link_documents(docs, id_col, text_col, shingle, max_bits)
-    copies = linked.where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id"))
-    return docs.join(copies, docs[id_col] == F.col("copy_id"), "left_anti")
+    copy = f"copy_{uuid.uuid4().hex}"
+    copies = linked.where("doc_id <> component_id").select(F.col("doc_id").alias(copy))
+    return docs.join(copies, docs[id_col] == F.col(copy), "left_anti")

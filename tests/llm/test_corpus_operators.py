@@ -224,6 +224,9 @@ def test_text_probabilities(docs, texts):
         assert row["base_score"] == pytest.approx(base)
         assert (row["n_tokens"], row["n_known"]) == (len(tokens), sum(token in counts for token in tokens))
         assert row["train_tokens"] == total and row["score"] < 0
+    one_reading = ngram_trie.score_texts(docs, F.col("doc_id") % 3 != 0).orderBy("doc_id").collect()
+    for one, two in zip(one_reading, ngram_trie.score_texts(docs, training).orderBy("doc_id").collect(), strict=True):
+        assert tuple(one) == pytest.approx(tuple(two))
 
 
 def test_rare_words_and_their_runs_count_in_a_large_corpus(spark):
@@ -264,7 +267,7 @@ def test_probabilities_after_a_context_sum_to_one(spark):
 def test_trie_finds_exactly_its_keys():
     draw = np.random.default_rng(1)
     names = np.unique(draw.integers(0, 1 << 42, 50_000, np.uint64) >> np.uint64(10) << np.uint64(3))
-    trie = ngram_trie.TrieShard(names)
+    trie = ngram_trie.TrieShard(names, 42)
     assert (trie.find(names) == np.arange(len(names))).all()
     others = np.setdiff1d(np.concatenate([names + np.uint64(1), draw.integers(0, 1 << 42, 50_000, np.uint64)]), names)
     assert (trie.find(others) == -1).all()
@@ -375,3 +378,36 @@ def test_pipeline_runs_on_odd_rows(spark, odd_dir):
     result = corpus_pipeline.run(spark, odd_dir)
     assert result.columns == ["doc_id", "ids", "decoded"]
     assert 0 < result.count() < 1000
+
+
+def test_rare_and_long_words_are_encoded_as_the_library_does(spark, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "DICTIONARY_PARTS", 5)
+    draw = random.Random(2)
+    # Made-up words, most of them seen once, and texts without spaces.
+    texts = [" ".join("".join(draw.choices("abcdeé中9'", k=draw.randint(1, 60))) for _ in range(80)) for _ in range(20)]
+    texts += ["漢字" * 3000, " lead", "trail ", "a  b\n\n c <|endoftext|> don't"]
+    table = spark.createDataFrame([(i, text, 0) for i, text in enumerate(texts)], "doc_id long, text string, ids int")
+    path = byte_bpe.default_ranks_path()
+    ranks = byte_bpe.read_ranks(path)
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    found = byte_bpe.tokenize(table, path).collect()
+    assert {row["doc_id"]: (row["ids"], bytes(row["decoded"])) for row in found} == {
+        i: (library.encode_ordinary(text), text.encode()) for i, text in enumerate(texts)}
+
+
+def test_languages_are_learned_from_few_texts_and_many_copies(spark):
+    # Made-up rows: one text copied 20,000 times, one language with a single text.
+    copies = spark.range(20_000).select(F.lit("the cat and the dog").alias("text"), F.lit("en").alias("lang"))
+    others = spark.createDataFrame([("kissa ja koira ovat ystäviä", "fi"), ("the hen and the fox", "en"), (None, "en"), ("x", None)],
+                                   "text string, lang string")
+    model = language_id.fit(copies.union(others), sample_rows=2)
+    assert model["families"] == ["germanic", "uralic"]
+    found = others.select("text", language_id.identify(others, model).alias("found")).select("text", "found.lang").collect()
+    assert {row["text"]: row["lang"] for row in found} == {
+        "kissa ja koira ovat ystäviä": "fi", "the hen and the fox": "en", None: "und", "x": found[-1]["lang"]}
+
+
+def test_near_copies_go_whatever_the_columns_are_called(spark):
+    text = " ".join(f"word{i}" for i in range(50))
+    table = spark.createDataFrame([(1, text, 1), (2, text, 2), (3, "other words here now", 3)], "doc_id long, text string, copy_id int")
+    assert sorted(row["copy_id"] for row in simhash_links.keep_one_each(table).collect()) == [1, 3]
