@@ -15,11 +15,11 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from platterstat.plans import building_blocks, fleet, incremental, ingest, publishing, reports
+from platterstat.plans import building_blocks, fleet, incremental, ingest, nightly, publishing, reports
 from platterstat.session import build_session
 from platterstat.streaming import jobs as streaming_jobs
 
-JOB_MODULES = (reports, fleet, ingest, publishing, incremental, building_blocks, streaming_jobs)
+JOB_MODULES = (reports, fleet, ingest, publishing, incremental, nightly, building_blocks, streaming_jobs)
 
 
 def available_jobs() -> dict[str, Callable]:

@@ -3,6 +3,8 @@ end-to-end dashboard refresh."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from platterstat.plans.publishing import (
     run_destination,
 )
 from platterstat.session import checkpointed, new_run_dir
-from platterstat.sources.raw import distinct_lines, read_raw_lines, type_raw_lines
+from platterstat.sources.raw import distinct_lines, read_raw_lines, scan_raw_csv, type_raw_lines
 from platterstat.sources.readings import READING_COLUMNS, read_readings
 from platterstat.sources.versioned import VersionedTable
 
@@ -42,6 +44,12 @@ def ingest_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_lines(read_raw_lines(spark, data_dir), table)
 
 
+def ingest_csv_drops(spark: SparkSession, drops: str, table_dir: str) -> DataFrame:
+    """Type the CSV drops under ``drops`` and store them as the new version of the
+    table at ``table_dir``; a drop that was delivered twice counts once."""
+    return ingest_lines(scan_raw_csv(spark, drops), VersionedTable(spark, table_dir))
+
+
 def raw_readings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file and field: lines, NULL values and unreadable values."""
     return rq.raw_readings_quality_report(read_raw_lines(spark, data_dir))
@@ -102,22 +110,18 @@ def merge_raw_into_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read("data", version)
 
 
-def refresh_dashboard(raw: DataFrame, typed_table: VersionedTable,
-                      dest: Destination) -> DataFrame:
-    """Raw drops to dashboard in one job.
+def publish_reports(readings: DataFrame, dest: Destination, k: int = fo.DEFAULT_K,
+                    counts: Sequence[int] = fo.DEFAULT_COUNTS) -> DataFrame:
+    """Write the CSV exports of all dashboard reports and upsert their five hashes.
 
-    Ingest the drops into the typed table, compute the three failure
-    reports from one grouping-sets pass and the hours summaries from one
-    latest-readings pass (each materialised once), write the CSV exports, and
-    upsert all five result hashes in one new store version. Returns the whole
-    store.
+    The three failure reports come from one grouping-sets pass and the hours
+    summaries from one latest-readings pass, each materialised once. Returns the
+    whole store.
     """
-    typed = ingest_lines(raw, typed_table)
-    readings = typed.select(*READING_COLUMNS)
     summaries = materialise(fo.failure_summaries(readings))
-    vault_days = fo.vault_daily_failures_from(summaries)
-    top_models = fo.top_failing_models_from(summaries)
-    top_vaults = fo.top_vaults_with_models_from(summaries)
+    vault_days = fo.vault_daily_failures_from(summaries, counts)
+    top_models = fo.top_failing_models_from(summaries, k)
+    top_vaults = fo.top_vaults_with_models_from(summaries, k)
     cohorts = materialise(ho.drive_hours_by_cohort(readings))
     dest.export(EXPORT_QUERY1, po.vault_daily_failures_csv_rows(vault_days))
     dest.export(EXPORT_QUERY2A, top_models)
@@ -131,6 +135,13 @@ def refresh_dashboard(raw: DataFrame, typed_table: VersionedTable,
     return dest.store.upsert(entries)
 
 
+def refresh_dashboard(raw: DataFrame, typed_table: VersionedTable,
+                      dest: Destination) -> DataFrame:
+    """Raw drops to dashboard in one job: ingest the drops into the typed table
+    and publish all reports over it. Returns the whole store."""
+    return publish_reports(ingest_lines(raw, typed_table).select(*READING_COLUMNS), dest)
+
+
 def refresh_fleet_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw drops to dashboard store in one run; returns the whole store."""
     dest = run_destination(spark, data_dir, "refresh_fleet_dashboard")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from platterstat.functions import day_before_t, decimal_text, int_text
+from platterstat.sources.csv_records import read_csv_records
 from platterstat.sources.tables import RAW_READINGS, read_table
 
 # Data fields of a drop, in the order the files carry them.
@@ -41,55 +42,11 @@ def read_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV drop files with their header, binding columns by name.
 
-    ``path`` is a folder partitioned by ``file_name`` or a glob of the files,
-    such as ``drops/*/*.csv``.
-
-    Each file is read whole (one task per file, so a drop must fit in one
-    task's memory) and split into lines, which gives every line its exact
-    ``line_no`` (the header is line 1). Fields are parsed with the CSV
-    parser, so quoted commas stay inside their field, and each wanted column
-    is looked up by its name in that file's own header; a file with extra or
-    reordered columns still binds correctly. Every field stays text, an empty
-    field is NULL, and a short line leaves its later fields NULL. A blank line
-    is no record, but counts in ``line_no``.
-    ``file_name`` is the drop's ``dcNN/name.csv``: a ``file_name`` partition
-    value when the folder is partitioned by it, else the last two path parts.
+    ``path`` is a folder partitioned by ``file_name`` or a glob of the files, such
+    as ``drops/*/*.csv``. Every field stays text, and an empty or missing one is
+    NULL. Large drops are read by several tasks; see ``sources.csv_records``.
     """
-    files = spark.read.text(path, wholetext=True) \
-        .withColumn("_path", F.input_file_name())
-    parts = F.split(F.col("_path"), "/")
-    # Drops stored in a partitioned folder carry their name as a partition
-    # value; otherwise the name is the last two parts of the file path.
-    if "file_name" in files.columns:
-        name = F.col("file_name")
-    else:
-        name = F.concat_ws("/", F.element_at(parts, -2), F.element_at(parts, -1))
-    # As many fields as the widest header names; a quoted comma only adds a spare one.
-    header = F.substring_index("value", "\n", 1)
-    commas = F.length(header) - F.length(F.replace(header, F.lit(",")))
-    max_columns = (files.agg(F.max(commas)).first()[0] or 0) + 1
-    generic = ", ".join(f"c{i} string" for i in range(max_columns))
-    lines = files.select(
-        "_path",
-        name.alias("file_name"),
-        F.posexplode(F.split(F.regexp_replace("value", "\\r?\\n\\z", ""), "\\r?\\n"))
-        .alias("pos", "line")).where("line <> ''")
-    parsed = lines.select(
-        "_path", "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        F.from_csv("line", generic, {"ignoreLeadingWhiteSpace": "false",
-                                     "ignoreTrailingWhiteSpace": "false"}).alias("f"))
-    as_array = F.array(*[F.col(f"f.c{i}") for i in range(max_columns)])
-    parsed = parsed.select("_path", "file_name", "line_no", as_array.alias("fields"))
-    # One header per delivered file; a drop delivered twice has two paths.
-    headers = parsed.where(F.col("line_no") == 1).select(
-        "_path", F.col("fields").alias("header"))
-    body = parsed.where(F.col("line_no") > 1).join(headers, "_path", "left")
-    cols = [F.col("file_name"), F.col("line_no")]
-    for name in RAW_FIELDS:
-        position = F.array_position(F.col("header"), F.lit(name)).cast("int")
-        value = F.when(position > 0, F.get(F.col("fields"), position - 1))
-        cols.append(F.when(value != "", value).alias(name))
-    return body.select(*cols)
+    return read_csv_records(spark, path, RAW_FIELDS)
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
