@@ -8,8 +8,9 @@ unseen run in 400,000 is taken for a seen one.
 The trie is dealt out in shards by these names, so that common contexts are
 spread over many shards and no task or machine holds all of it. The nodes of a
 shard are kept as Elias-Fano code: low bits as they are, high bits as gaps in a
-bit vector. Texts are scored in chunks. A chunk asks each shard once for the
-counts of its distinct nodes, and scores its texts when all have answered.
+bit vector. Their number grows with the texts. Texts are read in chunks. A chunk
+sends each shard its distinct nodes once, with their counts in its training texts;
+the shard answers with the sums over all chunks, and the chunk scores its texts.
 
 The probability of a word after a context is its share there, mixed with its
 probability after the context's last words; the latter counts as ``PRIOR``
@@ -24,7 +25,8 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
@@ -35,12 +37,13 @@ END = b" "
 #: Weight of the shorter context for pairs and for runs of three words.
 PRIOR = (2000.0, 20.0)
 _NODE_BITS = 52
-_SHARD_BITS = 10
+#: Texts whose nodes make up a shard, which one task holds.
+SHARD_TEXT_BYTES = 4 << 20
+_LEAST_SHARD_BITS = 6
 _LOW_BITS = 32
-_NAME_BITS = _NODE_BITS - _SHARD_BITS
 _CHUNK_BYTES = 12_000_000
 _HELD_NODES = 4_000_000
-_COUNTED, _ASKED, _TEXTS = range(3)
+_TEXTS, _NODES = range(2)
 _SENT = "shard int, kind int, chunk long, data binary, counts binary"
 
 
@@ -55,10 +58,13 @@ def nodes_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     A text begins after an end. Its first token has no node on the third level,
     which is written as 0. Odd names are single words.
     """
-    found = [tokens(text) for text in texts]
-    sizes = np.array([len(text) for text in found])
+    sizes, hashes = [], [word_hashes([END])]
+    for some in batched(texts, 256):  # as single words take much more memory than their hashes
+        found = [tokens(text) for text in some]
+        sizes += map(len, found)
+        hashes.append(word_hashes(list(chain.from_iterable(found))))
+    sizes, hashes = np.array(sizes), np.concatenate(hashes)
     starts = np.cumsum(sizes) - sizes
-    hashes = word_hashes([END, *chain.from_iterable(found)])
     one, even, spare = np.uint64(1), ~np.uint64(1), np.uint64(64 - _NODE_BITS)
     nodes = np.zeros((3, len(hashes) - 1), np.uint64)
     nodes[0] = run_hashes(hashes, 1)[1:] >> spare | one
@@ -77,10 +83,11 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
-def _by_shard(nodes: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
+def _by_shard(nodes: np.ndarray, shard_bits: int) -> Iterator[tuple[int, int, bytes]]:
     """Where each shard's part of the increasing nodes begins and ends, and its packed gaps."""
-    edges = np.searchsorted(nodes >> np.uint64(_NAME_BITS), np.arange(2**_SHARD_BITS + 1, dtype=np.uint64)).tolist()
-    names = nodes & np.uint64((1 << _NAME_BITS) - 1)
+    name_bits = _NODE_BITS - shard_bits
+    edges = np.searchsorted(nodes >> np.uint64(name_bits), np.arange(2**shard_bits + 1, dtype=np.uint64)).tolist()
+    names = nodes & np.uint64((1 << name_bits) - 1)
     gaps = np.diff(names, prepend=np.uint64(0))
     firsts = [edge for edge in set(edges) if edge < len(nodes)]
     gaps[firsts] = names[firsts]
@@ -97,42 +104,55 @@ def _sent(rows: list[tuple]) -> pa.RecordBatch:
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Slices of the batches with their texts, of ``_CHUNK_BYTES`` or one text more."""
     for batch in batches:
-        texts = raw_texts(batch.column("text"))
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()
         start = size = 0
-        for end, text in enumerate(texts, 1):
-            size += len(text)
-            if size >= _CHUNK_BYTES or end == len(texts):
-                yield batch.slice(start, end - start), texts[start:end]
+        for end, length in enumerate(sizes, 1):
+            size += length
+            if size >= _CHUNK_BYTES or end == len(sizes):
+                part = batch.slice(start, end - start)
+                yield part, raw_texts(part.column("text"))
                 start, size = end, 0
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, texts in _chunks(batches):
-        nodes, _ = nodes_of(texts)
-        nodes, counts = np.unique(nodes[nodes > 0], return_counts=True)
-        yield _sent([(shard, _COUNTED, None, names, _packed(counts[start:end]))
-                     for shard, (start, end, names) in enumerate(_by_shard(nodes)) if end > start])
+def _send(shard_bits: int):
+    """The texts of a chunk, and its nodes with their counts in the texts to learn from.
 
+    Every shard gets a row of every chunk, as each also tells how many words it has
+    counted. A chunk of texts that aren't scored has no number and gets no answers.
+    """
 
-def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every shard is asked, as each also tells how many words it has counted."""
-    for part, texts in _chunks(batches):
-        chunk = part.column("row")[0].as_py()
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-            stream.write_batch(part)
-        # Row numbers count within a partition, whose number is in the high bits.
-        yield _sent([((chunk + (chunk >> 33)) % 2**_SHARD_BITS, _TEXTS, chunk, sink.getvalue().to_pybytes(), None),
-                     *((shard, _ASKED, chunk, names, None)
-                       for shard, (_, _, names) in enumerate(_by_shard(np.unique(nodes_of(texts)[0]))))])
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in _chunks(batches):
+            chunk, sent = part.column("row")[0].as_py(), []
+            if chunk is not None:
+                sink = pa.BufferOutputStream()
+                part_texts = part.select(["doc_id", "text"])
+                with pa.ipc.new_stream(sink, part_texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                    stream.write_batch(part_texts)
+                # Row numbers count within a partition, whose number is in the high bits.
+                sent.append(((chunk + (chunk >> 33)) % 2**shard_bits, _TEXTS, chunk, sink.getvalue().to_pybytes(), None))
+            nodes, starts = nodes_of(texts)
+            learned = np.repeat(part.column("learned").to_numpy(zero_copy_only=False), np.diff(starts, append=nodes.shape[1]))
+            names = np.unique(nodes)
+            counts = np.zeros(len(names), np.int64)
+            found, times = np.unique(nodes[:, learned], return_counts=True)
+            counts[np.searchsorted(names, found)] = times
+            counts[names == 0] = 0
+            del nodes, texts
+            rows = chain(sent, ((shard, _NODES, chunk, gaps, _packed(counts[start:end]))
+                                for shard, (start, end, gaps) in enumerate(_by_shard(names, shard_bits))))
+            for some in batched(rows, 8):  # a few shards at a time, as all rows together are several times the texts
+                yield _sent(some)
+
+    return send
 
 
 class TrieShard:
-    """Increasing names of nodes, below ``2 ** _NAME_BITS``, as Elias-Fano code."""
+    """Increasing names of nodes, below ``2 ** name_bits``, as Elias-Fano code."""
 
-    def __init__(self, names: np.ndarray):
+    def __init__(self, names: np.ndarray, name_bits: int):
         high = (names >> np.uint64(_LOW_BITS)).astype(np.int64)
-        size = len(names) + (1 << _NAME_BITS - _LOW_BITS) + 2
+        size = len(names) + (1 << name_bits - _LOW_BITS) + 2
         bits = np.zeros(-(-size // 64) * 64, np.uint8)
         bits[high + np.arange(len(names))] = 1
         self.high = np.packbits(bits, bitorder="little").view("<u8")
@@ -184,46 +204,53 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by shard and kind, so a shard is complete when it is asked.
+def _answer(shard_bits: int):
+    """A shard's counts, summed over all chunks, for the nodes of each chunk.
 
-    An answer has the shard's numbers of words and of different words, and the
-    counts asked for. Texts pass through.
+    Rows come sorted by shard and kind. An answer has the shard's numbers of words
+    and of different words, and the counts of the chunk's nodes. Texts pass through.
     """
-    for shard, rows in groupby(_rows(batches), itemgetter(0)):
-        held, size, trie = [], 0, None
-        for kind, group in groupby(rows, itemgetter(1)):
-            if kind == _COUNTED:
-                for *_, names, counts in group:
-                    held.append((np.cumsum(_unpacked(names), dtype=np.uint64), _unpacked(counts).astype(np.int64)))
-                    size += len(held[-1][0])
-                    if size > 2 * len(held[0][0]) + _HELD_NODES:
-                        held, size = [_merged(held)], 0
-            elif kind == _TEXTS:
-                for _, _, chunk, data, _ in group:
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, rows in groupby(_rows(batches), itemgetter(0)):
+            held, size, asked = [], 0, []
+            for _, kind, chunk, data, counts in rows:
+                if kind == _TEXTS:
                     yield _sent([(-1, kind, chunk, data, None)])
-            else:
-                names, counts = _merged(held)
-                trie, single = TrieShard(names), names & np.uint64(1) == 1
-                sums = [counts[single].sum(), single.sum()]
-                counts = np.append(counts, 0)  # what isn't found has the last place
-                del held, names
-                for some in batched(group, 64):
-                    asked = [np.cumsum(_unpacked(row[3]), dtype=np.uint64) for row in some]
-                    found = np.split(counts[trie.find(np.concatenate(asked))], np.cumsum([len(part) for part in asked])[:-1])
-                    yield _sent([(shard, kind, row[2], _packed(np.concatenate([sums, part])), None)
-                                 for row, part in zip(some, found)])
+                    continue
+                if chunk is not None:
+                    asked.append((chunk, data))
+                names, counts = np.cumsum(_unpacked(data), dtype=np.uint64), _unpacked(counts).astype(np.int64)
+                seen = counts > 0
+                if not seen.any():
+                    continue
+                held.append((names[seen], counts[seen]))
+                size += len(held[-1][0])
+                if size > 2 * len(held[0][0]) + _HELD_NODES:
+                    held, size = [_merged(held)], 0
+            names, counts = _merged(held)
+            trie, single = TrieShard(names, _NODE_BITS - shard_bits), names & np.uint64(1) == 1
+            sums = [counts[single].sum(), single.sum()]
+            counts = np.append(counts, 0)  # what isn't found has the last place
+            del held, names
+            for chunk, data in asked:
+                found = counts[trie.find(np.cumsum(_unpacked(data), dtype=np.uint64))]
+                yield _sent([(shard, _NODES, chunk, _packed(np.concatenate([sums, found])), None)])
+
+    return answer
 
 
 def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows come sorted by chunk and shard, the texts first."""
     for _, rows in groupby(_rows(batches), itemgetter(2)):
         part = pa.ipc.open_stream(next(rows)[3]).read_next_batch()
-        answers = [_unpacked(row[3]).astype(np.int64) for row in rows]
+        answers = [_unpacked(row[3]).view(np.int64) for row in rows]
         total, kinds = (sum(int(answer[i]) for answer in answers) for i in (0, 1))
         nodes, starts = nodes_of(raw_texts(part.column("text")))
-        _, places = np.unique(nodes, return_inverse=True)
-        word, pair, triple = np.concatenate([answer[2:] for answer in answers])[places.reshape(nodes.shape)]
+        names, counts = np.unique(nodes), np.concatenate([answer[2:] for answer in answers])
+        del answers
+        word, pair, triple = (counts[np.searchsorted(names, level)] for level in nodes)
+        del names, counts, nodes
         base = (word + 1) / (total + kinds + 1)
         before = np.concatenate([[0], word[:-1]])
         before[starts] = word[np.append(starts[1:], len(word)) - 1]  # the end's count
@@ -240,18 +267,27 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
 
-def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame | Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``doc_id, n_tokens, n_known`` (tokens seen in
     ``training``), ``train_tokens, base_score`` (add-one unigrams) and ``score``.
 
-    Scores are log10-probabilities. A null text is empty and has one token, its
-    end. Repeated rows are scored one by one. Without training texts, every token
-    has probability one.
+    ``training`` is a condition that picks rows of ``docs``, which are then read
+    once for both uses, or a table of other texts. Scores are log10-probabilities. A
+    null text is empty and has one token, its end. Repeated rows are scored one by
+    one, very long texts are a chunk of their own, and other columns are ignored.
+    An empty table gives an empty result. Without training texts, every token has
+    probability one.
     """
-    counted = training.select(F.col(text_col).alias("text")).mapInArrow(_count, _SENT)
-    asked = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
-                        F.col(text_col).alias("text")).mapInArrow(_ask, _SENT)
-    answers = counted.union(asked).repartition("shard").sortWithinPartitions("shard", "kind").mapInArrow(_answer, _SENT)
+    own = isinstance(training, Column)
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
+                        F.col(text_col).alias("text"), F.coalesce(training if own else F.lit(False), F.lit(False)).alias("learned"))
+    if not own:
+        texts = texts.unionAll(training.select(F.lit(None).cast("long"), F.lit(None).cast(docs.schema[id_col].dataType),
+                                               F.col(text_col), F.lit(True)))
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shard_bits = max(_LEAST_SHARD_BITS, (n_bytes // SHARD_TEXT_BYTES).bit_length())
+    answers = texts.mapInArrow(_send(shard_bits), _SENT).repartition("shard").sortWithinPartitions("shard", "kind").mapInArrow(
+        _answer(shard_bits), _SENT)
     scored = StructType([StructField("doc_id", docs.schema[id_col].dataType),
                          *(StructField(name, LongType()) for name in ("n_tokens", "n_known", "train_tokens")),
                          StructField("base_score", DoubleType()), StructField("score", DoubleType())])

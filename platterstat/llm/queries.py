@@ -82,7 +82,7 @@ def scan_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document, learned from six sevenths of them."""
     docs = read_table(spark, data_dir, "documents")
-    scored = ngram_trie.score_texts(docs, docs.where(_row_class(7) != 2))
+    scored = ngram_trie.score_texts(docs, _row_class(7) != 2)
     return scored.withColumn("held_out", _row_class(7) == 2).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
