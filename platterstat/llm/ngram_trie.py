@@ -249,7 +249,9 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, starts = nodes_of(raw_texts(part.column("text")))
         names, counts = np.unique(nodes), np.concatenate([answer[2:] for answer in answers])
         del answers
-        word, pair, triple = (counts[np.searchsorted(names, level)] for level in nodes)
+        # Each level is looked up in order, which is much faster.
+        levels = (np.unique(level, return_inverse=True) for level in nodes)
+        word, pair, triple = (counts[np.searchsorted(names, found)][places] for found, places in levels)
         del names, counts, nodes
         base = (word + 1) / (total + kinds + 1)
         before = np.concatenate([[0], word[:-1]])
