@@ -22,7 +22,6 @@ class FileSystemClient:
 
     def __init__(self, spark: SparkSession, root: str):
         jvm = spark.sparkContext._jvm
-        self._jvm = jvm
         self._path_cls = jvm.org.apache.hadoop.fs.Path
         self._root = self._path_cls(root)
         self._fs = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -44,31 +43,6 @@ class FileSystemClient:
     def touch(self, *parts: str) -> None:
         self._fs.create(self.path(*parts), False).close()
 
-    def create_text(self, text: str, *parts: str) -> bool:
-        """Create a small file holding ``text``; False if it already exists."""
-        try:
-            out = self._fs.create(self.path(*parts), False)
-        except Exception:
-            return False
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-        return True
-
-    def read_text(self, *parts: str) -> str:
-        stream = self._fs.open(self.path(*parts))
-        try:
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-
-    def files(self, *parts: str) -> list[str]:
-        folder = self.path(*parts)
-        if not self._fs.exists(folder):
-            return []
-        return [s.getPath().getName() for s in self._fs.listStatus(folder) if s.isFile()]
-
 
 class VersionedTable:
     """A folder of committed table versions; see the module docstring."""

@@ -1,7 +1,7 @@
 """Structured Streaming jobs: readings and raw drops processed as they arrive.
 
-Every job keeps its progress and state in a checkpoint folder, so it can be
-stopped and restarted at any point. Results leave through ``foreachBatch``
-into a :class:`~platterstat.streaming.sinks.BatchLog`, which commits each
-micro-batch at most once: a batch replayed after a restart adds nothing.
+Every job keeps its progress in a checkpoint folder beside its results, so it can
+be stopped and restarted at any point. Rows that are only added go through Spark's
+own Parquet sink, which writes each micro-batch once; results that change are
+versions of a small table.
 """
