@@ -11,7 +11,6 @@ from platterstat.plans import reports
 from platterstat.sources.csv_export import read_csv_lines, write_csv
 from platterstat.sources.raw import scan_raw_csv
 from platterstat.streaming import jobs
-from platterstat.streaming.sinks import BatchLog
 from tests.compare import assert_same_rows, duckdb_rows, rows_of
 
 DAY = dt.date(2025, 9, 1)
@@ -67,9 +66,7 @@ def test_failure_months_late_is_still_an_event(spark, tmp_path):
     # The latest day comes first; the third file is 79 days behind it.
     for i, day in enumerate([79, 78, 0]):
         readings(spark, [(day, f"D{i}", "M", 1, 1, 5.0)] * 2).coalesce(1).write.mode("append").parquet(str(source))
-    state, events = BatchLog(spark, f"{tmp_path}/state"), BatchLog(spark, f"{tmp_path}/events")
     stream = spark.readStream.schema(jobs.FLAT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(source))
-    stream = stream.withColumn("event_time", stream["date"].cast("timestamp"))
-    jobs.start_failure_events(stream, state, events, f"{tmp_path}/checkpoint").awaitTermination()
-    assert {row["serial_number"] for row in jobs.failure_events_result(state).collect()} == {"D0", "D1", "D2"}
-    assert events.read(jobs._EVENTS).count() == 3
+    jobs.start_failure_events(stream, f"{tmp_path}/events").awaitTermination()
+    events = jobs.failure_events(spark, f"{tmp_path}/events").collect()
+    assert sorted(row["serial_number"] for row in events) == ["D0", "D1", "D2"]
