@@ -74,6 +74,13 @@ def nodes_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return nodes, starts
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The different values, increasing. Sorting is ten times as fast here as the
+    hash table of ``np.unique``."""
+    values = np.sort(values, axis=None)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])]
+
+
 def _packed(values: np.ndarray) -> bytes:
     """Numbers byte by byte, all lowest bytes first, so that small ones compress well."""
     return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -133,7 +140,7 @@ def _send(shard_bits: int):
                 sent.append(((chunk + (chunk >> 33)) % 2**shard_bits, _TEXTS, chunk, sink.getvalue().to_pybytes(), None))
             nodes, starts = nodes_of(texts)
             learned = np.repeat(part.column("learned").to_numpy(zero_copy_only=False), np.diff(starts, append=nodes.shape[1]))
-            names = np.unique(nodes)
+            names = _distinct(nodes)
             counts = np.zeros(len(names), np.int64)
             found, times = np.unique(nodes[:, learned], return_counts=True)
             counts[np.searchsorted(names, found)] = times
@@ -247,7 +254,7 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         answers = [_unpacked(row[3]).view(np.int64) for row in rows]
         total, kinds = (sum(int(answer[i]) for answer in answers) for i in (0, 1))
         nodes, starts = nodes_of(raw_texts(part.column("text")))
-        names, counts = np.unique(nodes), np.concatenate([answer[2:] for answer in answers])
+        names, counts = _distinct(nodes), np.concatenate([answer[2:] for answer in answers])
         del answers
         # Each level is looked up in order, which is much faster.
         levels = (np.unique(level, return_inverse=True) for level in nodes)
