@@ -82,11 +82,17 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Numbers byte by byte, all lowest bytes first, so that small ones compress well."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """How many numbers there are, and their bytes: all lowest ones first, so that
+    small numbers compress well."""
+    data = values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    if not size:
+        return np.empty(0, np.uint64)
+    data = pa.decompress(pa.py_buffer(data)[8:], size * 8, "zstd")
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
