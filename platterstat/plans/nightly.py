@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platterstat.operators.day_sketches import day_sketches, summarize_spans
 from platterstat.operators.drive_days import clean_drive_days as clean_days
 from platterstat.operators.drive_days import drive_location_history as location_history
 from platterstat.operators.failure_risk import drive_days, fit_risk_model, judged_days, score_drives
@@ -101,3 +102,11 @@ def predict_drive_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     models = VersionedTable(spark, new_run_dir(spark, "predict_drive_failures") + "/models")
     fit_risk_model(judged_days(days), models)
     return score_drives(days, models)
+
+
+def weekly_fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings, distinct drives and quartiles of hours per week, merged from stored daily sketches."""
+    table = VersionedTable(spark, new_run_dir(spark, "weekly_fleet_summary"))
+    version = table.commit({"data": day_sketches(read_readings(spark, data_dir))})
+    weeks = summarize_spans(table.read("data", version), F.date_trunc("week", "date").cast("date"))
+    return weeks.withColumnRenamed("span", "week")
