@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from platterstat.session import checkpointed
+
 DAYS_PER_YEAR = 365
 HOURS_PER_YEAR = 8760
 
@@ -107,12 +109,12 @@ def fleet_capacity_by_day(readings: DataFrame) -> DataFrame:
 def vault_model_diversity(readings: DataFrame) -> DataFrame:
     """Per vault: drives, distinct models, and the dominant model's share.
 
-    Both counts come from the distinct (vault, model, serial) triples, so
-    the readings are scanned and shuffled once.
+    Both counts come from the distinct (vault, model, serial) triples, which are
+    stored first, so the readings are scanned and shuffled once.
     """
     usable = readings.where(F.col("serial_number").isNotNull() & F.col("model").isNotNull()
                             & F.col("vault_id").isNotNull())
-    pairs = usable.select("vault_id", "model", "serial_number").distinct()
+    pairs = checkpointed(usable.select("vault_id", "model", "serial_number").distinct())
     per_model = pairs.groupBy("vault_id", "model").agg(F.count(F.lit(1)).alias("_serials"))
     drives = pairs.groupBy("vault_id").agg(F.count_distinct("serial_number").alias("drives"))
     # Most serials first, then the lower model: min_by over (-count, model).
@@ -129,9 +131,10 @@ def new_drives_by_day(readings: DataFrame) -> DataFrame:
     """Drives first seen on each day after the span's first day, by model."""
     usable = readings.where(F.col("serial_number").isNotNull() & F.col("model").isNotNull()
                             & F.col("date").isNotNull())
-    firsts = usable.groupBy("serial_number").agg(
-        F.min_by(F.col("model"), F.struct("date", "model")).alias("model"),
-        F.min("date").alias("date"))
+    # One row per drive and model leaves the scan, so no task sorts its readings.
+    firsts = (usable.groupBy("serial_number", "model").agg(F.min("date").alias("date"))
+              .groupBy("serial_number").agg(F.min(F.struct("date", "model")).alias("first"))
+              .select("first.date", "first.model"))
     counted = firsts.groupBy("date", "model").agg(F.count(F.lit(1)).alias("new_drives"))
     # The span's first day, as a scalar subquery: computed once, then used as
     # a constant by every task.
