@@ -6,10 +6,10 @@ and its rank error is at most n / accuracy.
 
 ``exact_nearest_rank`` returns, for each group, the value at position
 ceil(p * n) of its n non-NULL values sorted ascending, without holding any
-group in one task: values are range-partitioned on (group, value) so a large
-group spreads over many tasks, each task numbers its sorted rows, and a small
-per-(task, group) count table turns a global position into a task and a row
-number inside it.
+group in one task: equal values are counted first, so a frequent value is one
+row; the different values are range-partitioned on (group, value), so a large
+group spreads over many tasks; and a small per-(task, group) count table tells
+which tasks hold the wanted positions. Only their values are added up in order.
 """
 
 from __future__ import annotations
@@ -24,8 +24,6 @@ from platterstat.session import checkpointed
 
 DEFAULT_ACCURACY = 10000
 QUARTILES = (0.25, 0.5, 0.75)
-# monotonically_increasing_id puts the task index above the low 33 bits.
-_ROW_BITS = 33
 
 
 def approx_quantiles(value: str, probs: Sequence[float] = QUARTILES,
@@ -51,36 +49,38 @@ def exact_nearest_rank(df: DataFrame, keys: Sequence[str], value: str,
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    values = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
-    # Range partitioning splits a heavy group across tasks; sorting inside
-    # each task makes every group's rows contiguous and ordered.
-    numbered = (values.repartitionByRange(partitions, *keys, "_v")
-                .sortWithinPartitions(*keys, "_v")
-                .withColumn("_rid", F.monotonically_increasing_id()))
-    # Materialise once in the shared checkpoint folder: the row numbers must
-    # be the same for the count table and the final lookup.
-    numbered = checkpointed(numbered)
-    with_task = numbered.select(*keys, "_v", "_rid",
-                                F.shiftright("_rid", _ROW_BITS).alias("_task"))
-    blocks = with_task.groupBy("_task", *keys).agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_rid").alias("_first"))
+    counted = (df.where(F.col(value).isNotNull())
+               .groupBy(*keys, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_cnt"))
+               .repartitionByRange(partitions, *keys, "_v")
+               .withColumn("_task", F.spark_partition_id()))
+    # Materialise once in the shared checkpoint folder: a value must stay with
+    # its task for the count table and the final lookup.
+    counted = checkpointed(counted)
     group = Window.partitionBy(*keys)
-    before = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (blocks.withColumn("_n", F.sum("_cnt").over(group))
+    before = group.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (counted.groupBy("_task", *keys).agg(F.sum("_cnt").alias("_cnt"))
+              .withColumn("_n", F.sum("_cnt").over(group))
               .withColumn("_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0))))
-    wanted = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("_name"),
-                 F.greatest(F.lit(1), F.ceil(F.col("_n") * F.lit(float(p)))).alias("_pos"))
-        for p, name in zip(probs, names)]))
-    targets = (blocks.select("*", wanted.alias("_t"))
-               .select("*", "_t._name", "_t._pos")
-               .where((F.col("_pos") > F.col("_before"))
-                      & (F.col("_pos") <= F.col("_before") + F.col("_cnt")))
-               .select(*keys, "_name",
-                       (F.col("_first") + F.col("_pos") - F.col("_before") - 1).alias("_rid")))
-    picked = numbered.select("_rid", "_v").join(targets, "_rid", "inner")
+    wanted = F.array(*[
+        F.struct(F.lit(name).alias("name"),
+                 (F.greatest(F.lit(1), F.ceil(F.col("_n") * F.lit(float(p)))) - F.col("_before"))
+                 .alias("pos"))
+        for p, name in zip(probs, names)])
+    # Positions are counted from the start of the block from here on.
+    block_key = ["_task", *keys]
+    targets = (blocks.withColumn("_wanted", F.filter(
+                   wanted, lambda t: (t["pos"] > 0) & (t["pos"] <= F.col("_cnt"))))
+               .where(F.size("_wanted") > 0)
+               .select("_wanted", *[F.col(c).alias(f"_of_{c}") for c in block_key]))
+    same_block = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in block_key]
+    upto = F.sum("_cnt").over(Window.partitionBy(*block_key).orderBy("_v"))
+    picked = (counted.join(targets, same_block, "inner")
+              .withColumn("_upto", upto)
+              .select(*keys, "_v", "_upto", "_cnt", F.explode("_wanted").alias("_t"))
+              .where((F.col("_t.pos") <= F.col("_upto"))
+                     & (F.col("_t.pos") > F.col("_upto") - F.col("_cnt"))))
     return (picked.groupBy(*keys)
-            .agg(*[F.max(F.when(F.col("_name") == name, F.col("_v"))).alias(name)
+            .agg(*[F.max(F.when(F.col("_t.name") == name, F.col("_v"))).alias(name)
                    for name in names]))
 
 

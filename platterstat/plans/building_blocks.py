@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from platterstat.functions import MIDNIGHT_SUFFIX, day_of
 from platterstat.operators import failures as fo
 from platterstat.operators import hours as ho
+from platterstat.operators.positions import with_position
 from platterstat.operators.quantiles import QUARTILES, approx_quantiles
 from platterstat.plans import sql_forms
 from platterstat.session import new_run_dir
@@ -111,8 +112,8 @@ def hours_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2-to-4 failure vault-days in display order, with their position."""
     days = fo.vault_daily_failures(read_readings(spark, data_dir))
-    order = Window.orderBy(F.col("date").asc_nulls_last(), F.col("vault_id").asc_nulls_last())
-    return days.withColumn("position", F.row_number().over(order))
+    placed = with_position(days, F.col("date").asc_nulls_last(), F.col("vault_id").asc_nulls_last())
+    return placed.withColumn("position", F.col("position").cast("int"))
 
 
 def sort_by_count_desc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platterstat.operators import sketches
+from platterstat.operators.positions import with_position
 from platterstat.operators.quantiles import exact_nearest_rank, nearest_rank_position
 from platterstat.plans.incremental import VaultDailyFailureTable, batch_counts
 from platterstat.sources.kvstore import write_entries_external
@@ -133,3 +134,18 @@ def test_approx_drives_by_vault_day_within_bound(readings):
     assert set(got) == set(exact)
     for key, n in exact.items():
         assert abs(got[key] - n) <= 0.15 * n + (1 if n <= 50 else 0)
+
+
+def test_exact_percentiles_of_a_value_that_holds_most_rows(spark):
+    rows = [(None, 5.0)] * 3000 + [(None, float(i)) for i in range(10)] + [(1, 2.0)]
+    df = spark.createDataFrame(rows, "k int, v double").repartition(4)
+    got = exact_nearest_rank(df, ["k"], "v", (0.001, 0.5, 1.0), ("low", "mid", "top"))
+    assert sorted(map(tuple, got.collect()), key=repr) == [(1, 2.0, 2.0, 2.0), (None, 3.0, 5.0, 9.0)]
+
+
+def test_positions_run_through_all_tasks(spark):
+    days = [None, *range(500)]
+    rows = spark.createDataFrame([(d,) for d in days], "day int").repartition(5)
+    got = with_position(rows, F.col("day").asc_nulls_last()).collect()
+    assert {r["day"]: r["position"] for r in got} == {**{d: d + 1 for d in range(500)}, None: 501}
+    assert with_position(rows.where("day < 0"), F.col("day")).count() == 0
