@@ -23,6 +23,7 @@ from platterstat.plans.publishing import (
     run_destination,
 )
 from platterstat.session import checkpointed, new_run_dir
+from platterstat.sources.day_table import DayTable
 from platterstat.sources.raw import distinct_lines, read_raw_lines, scan_raw_csv, type_raw_lines
 from platterstat.sources.readings import READING_COLUMNS, read_readings
 from platterstat.sources.versioned import VersionedTable
@@ -110,6 +111,23 @@ def merge_raw_into_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read("data", version)
 
 
+def merge_drops(raw: DataFrame, store: DayTable) -> DataFrame:
+    """Upsert the newest raw line of each drive-day; only the days of ``raw`` are rewritten."""
+    new_rows = checkpointed(rq.newest_raw_rows(raw))
+    days = [row[0] for row in new_rows.select("date").distinct().collect()]
+    if days:
+        stored = store.read(days)
+        store.write(new_rows if stored is None else rq.upsert_drive_days(stored, new_rows))
+    return store.read()
+
+
+def merge_drops_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings, stored by day, after a merge that rewrites only the drops' days."""
+    store = DayTable(spark, new_run_dir(spark, "merge_drops_by_day"))
+    store.write(read_readings(spark, data_dir))
+    return merge_drops(read_raw_lines(spark, data_dir), store).select(*READING_COLUMNS)
+
+
 def publish_reports(readings: DataFrame, dest: Destination, k: int = fo.DEFAULT_K,
                     counts: Sequence[int] = fo.DEFAULT_COUNTS) -> DataFrame:
     """Write the CSV exports of all dashboard reports and upsert their five hashes.

@@ -63,28 +63,3 @@ class KVStore:
         merged = upsert_entries(self.read(), new_entries)
         version = self.table.commit({"data": merged})
         return self.table.read("data", version)
-
-
-def write_entries_external(entries: DataFrame, client_factory, batch_size: int = 500) -> None:
-    """Send entries to an external hash store from the executors.
-
-    ``client_factory()`` is called once per partition and must return an
-    object with ``hset_many(hash_name, mapping)``; entries are grouped per
-    hash and sent in batches of ``batch_size`` fields. Writing the same
-    entries again sets the same values, so a retried task is harmless.
-    """
-    def send(rows):
-        client = client_factory()
-        pending: dict[str, dict[str, str]] = {}
-        size = 0
-        for row in rows:
-            pending.setdefault(row["hash"], {})[row["field"]] = row["value"]
-            size += 1
-            if size >= batch_size:
-                for name, mapping in pending.items():
-                    client.hset_many(name, mapping)
-                pending, size = {}, 0
-        for name, mapping in pending.items():
-            client.hset_many(name, mapping)
-
-    entries.select(*ENTRY_COLUMNS).foreachPartition(send)

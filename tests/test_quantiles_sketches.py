@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 import os
 import random
@@ -16,7 +15,6 @@ from platterstat.operators import sketches
 from platterstat.operators.positions import with_position
 from platterstat.operators.quantiles import exact_nearest_rank, nearest_rank_position
 from platterstat.plans.incremental import VaultDailyFailureTable, batch_counts
-from platterstat.sources.kvstore import write_entries_external
 from platterstat.sources.readings import read_readings
 from tests.conftest import data_root
 
@@ -99,31 +97,6 @@ def test_incremental_batches_equal_one_pass(spark, readings):
     assert got == want
 
 
-class FileHashStore:
-    """A stand-in for an external hash server that appends to a local file."""
-
-    def __init__(self, path):
-        self.path = path
-
-    def hset_many(self, name, mapping):
-        with open(self.path, "a") as fh:
-            fh.write(json.dumps([name, mapping]) + "\n")
-
-
-def test_external_writer_sends_every_entry(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "store.jsonl")
-    entries = spark.createDataFrame(
-        [("query2a", f"m{i}", str(i)) for i in range(25)] + [("query1", "x", "1")],
-        "hash string, field string, value string").repartition(3)
-    write_entries_external(entries, lambda: FileHashStore(path), batch_size=4)
-    store = defaultdict(dict)
-    with open(path) as fh:
-        for line in fh:
-            name, mapping = json.loads(line)
-            store[name].update(mapping)
-    assert len(store["query2a"]) == 25 and store["query1"] == {"x": "1"}
-
-
 def test_approx_drives_by_vault_day_within_bound(readings):
     usable = readings.where("serial_number IS NOT NULL AND vault_id IS NOT NULL "
                             "AND date IS NOT NULL")
