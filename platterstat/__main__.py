@@ -3,6 +3,8 @@
     python -m platterstat --list
     python -m platterstat vault_daily_failures /data/fleet
     python -m platterstat top_vaults_with_models /data/fleet --out /data/reports/top_vaults
+    python -m platterstat top_failing_models /data/fleet --k 20
+    python -m platterstat vault_daily_failures /data/fleet --counts 3 4 5
 
 Without ``--out`` the result is shown (``--rows`` lines); with it the result is
 written as Parquet to a new folder.
@@ -43,6 +45,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--rows", type=int, default=50, help="rows to show without --out")
+    parser.add_argument("--k", type=int, help="length of the rankings")
+    parser.add_argument("--counts", type=int, nargs="+", help="failures per vault-day to report")
     parser.add_argument("--master", default=None, help="Spark master, such as local[8]")
     args = parser.parse_args(argv)
     jobs = available_jobs()
@@ -53,8 +57,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not args.job or not args.data_dir or args.job not in jobs:
         parser.error("give a job name from --list and a data folder")
+    options = {name: value for name, value in (("k", args.k), ("counts", args.counts)) if value is not None}
+    unknown = options.keys() - inspect.signature(jobs[args.job]).parameters.keys()
+    if unknown:
+        parser.error(f"{args.job} doesn't take --{', --'.join(sorted(unknown))}")
     spark = build_session(args.master, app_name=f"platterstat-{args.job}")
-    result = jobs[args.job](spark, args.data_dir)
+    result = jobs[args.job](spark, args.data_dir, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

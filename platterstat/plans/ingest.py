@@ -153,15 +153,16 @@ def publish_reports(readings: DataFrame, dest: Destination, k: int = fo.DEFAULT_
     return dest.store.upsert(entries)
 
 
-def refresh_dashboard(raw: DataFrame, typed_table: VersionedTable,
-                      dest: Destination) -> DataFrame:
+def refresh_dashboard(raw: DataFrame, typed_table: VersionedTable, dest: Destination,
+                      k: int = fo.DEFAULT_K, counts: Sequence[int] = fo.DEFAULT_COUNTS) -> DataFrame:
     """Raw drops to dashboard in one job: ingest the drops into the typed table
     and publish all reports over it. Returns the whole store."""
-    return publish_reports(ingest_lines(raw, typed_table).select(*READING_COLUMNS), dest)
+    return publish_reports(ingest_lines(raw, typed_table).select(*READING_COLUMNS), dest, k, counts)
 
 
-def refresh_fleet_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_fleet_dashboard(spark: SparkSession, data_dir: str, k: int = fo.DEFAULT_K,
+                            counts: Sequence[int] = fo.DEFAULT_COUNTS) -> DataFrame:
     """Raw drops to dashboard store in one run; returns the whole store."""
     dest = run_destination(spark, data_dir, "refresh_fleet_dashboard")
     typed_table = VersionedTable(spark, f"{dest.run_dir}/typed_readings")
-    return refresh_dashboard(read_raw_lines(spark, data_dir), typed_table, dest)
+    return refresh_dashboard(read_raw_lines(spark, data_dir), typed_table, dest, k, counts)

@@ -69,11 +69,12 @@ def run_drop_days(raw: DataFrame, history: FleetHistory, k: int = DEFAULT_K,
     return history.destination.store.read()
 
 
-def nightly_dashboard_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def nightly_dashboard_runs(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
+                           counts: Sequence[int] = DEFAULT_COUNTS) -> DataFrame:
     """The dashboard store after one refresh per drop day, each on top of the last."""
     history = FleetHistory(spark, new_run_dir(spark, "nightly_dashboard_runs"))
     history.destination.store.seed_if_empty(read_table(spark, data_dir, KV_ENTRIES))
-    return run_drop_days(read_raw_lines(spark, data_dir), history)
+    return run_drop_days(read_raw_lines(spark, data_dir), history, k, counts)
 
 
 def clean_drive_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ the failure filter is pushed into the scan as a nested-field predicate.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,24 +60,25 @@ def failed_models_by_vault(spark: SparkSession, data_dir: str) -> DataFrame:
     return fo.failed_models_by_vault(read_readings(spark, data_dir))
 
 
-def vault_daily_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vault-days with exactly 2, 3 or 4 failed readings."""
-    return fo.vault_daily_failures(read_readings(spark, data_dir))
+def vault_daily_failures(spark: SparkSession, data_dir: str,
+                         counts: Sequence[int] = fo.DEFAULT_COUNTS) -> DataFrame:
+    """Vault-days whose number of failed readings is in ``counts`` (2, 3 or 4)."""
+    return fo.vault_daily_failures(read_readings(spark, data_dir), counts)
 
 
-def top_failing_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_failing_models(spark: SparkSession, data_dir: str, k: int = fo.DEFAULT_K) -> DataFrame:
     """The k models with most failed rows, ties broken by model name."""
-    return fo.top_failing_models(read_readings(spark, data_dir))
+    return fo.top_failing_models(read_readings(spark, data_dir), k)
 
 
-def top_failing_vaults(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_failing_vaults(spark: SparkSession, data_dir: str, k: int = fo.DEFAULT_K) -> DataFrame:
     """The k vaults with most failed rows, ties broken by vault id."""
-    return fo.top_failing_vaults(read_readings(spark, data_dir))
+    return fo.top_failing_vaults(read_readings(spark, data_dir), k)
 
 
-def top_vaults_with_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_vaults_with_models(spark: SparkSession, data_dir: str, k: int = fo.DEFAULT_K) -> DataFrame:
     """Top-k vaults by failures with each vault's sorted failed-model set."""
-    return fo.top_vaults_with_models(read_readings(spark, data_dir))
+    return fo.top_vaults_with_models(read_readings(spark, data_dir), k)
 
 
 def top_models_per_vault(spark: SparkSession, data_dir: str) -> DataFrame:
