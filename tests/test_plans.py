@@ -7,6 +7,7 @@ import os
 import pytest
 
 from platterstat.plans import fleet, ingest, reports
+from platterstat.sources.raw import distinct_lines, read_raw_lines
 from tests.conftest import data_root
 
 
@@ -61,3 +62,10 @@ def test_latest_readings_aggregate_then_semi_join(spark, folder):
 def test_top_k_is_a_take_ordered(spark, folder):
     plan = plan_of(reports.top_failing_models(spark, folder))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_lines_are_shuffled_before_copies_are_looked_for(spark, folder):
+    plan = plan_of(distinct_lines(read_raw_lines(spark, folder)))
+    assert "Aggregate" in plan
+    # Below the shuffle, a task would hold every line of its input split in memory.
+    assert "Aggregate" not in plan.rsplit("Exchange", 1)[1]
