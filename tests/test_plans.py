@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from platterstat.operators import raw_quality
 from platterstat.plans import fleet, ingest, reports
 from platterstat.sources.raw import distinct_lines, read_raw_lines
 from tests.conftest import data_root
@@ -69,3 +70,9 @@ def test_lines_are_shuffled_before_copies_are_looked_for(spark, folder):
     assert "Aggregate" in plan
     # Below the shuffle, a task would hold every line of its input split in memory.
     assert "Aggregate" not in plan.rsplit("Exchange", 1)[1]
+
+
+def test_newest_lines_are_shuffled_once(spark, folder):
+    plan = plan_of(raw_quality.newest_raw_rows(read_raw_lines(spark, folder)))
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan.rsplit("Exchange", 1)[1]
