@@ -22,7 +22,7 @@ from platterstat.plans.publishing import (
     materialise,
     run_destination,
 )
-from platterstat.session import checkpointed, new_run_dir
+from platterstat.session import checkpointed, new_run_dir, stored_as_parquet
 from platterstat.sources.day_table import DayTable
 from platterstat.sources.raw import distinct_lines, read_raw_lines, scan_raw_csv, type_raw_lines
 from platterstat.sources.readings import READING_COLUMNS, read_readings
@@ -113,7 +113,7 @@ def merge_raw_into_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_drops(raw: DataFrame, store: DayTable) -> DataFrame:
     """Upsert the newest raw line of each drive-day; only the days of ``raw`` are rewritten."""
-    new_rows = checkpointed(rq.newest_raw_rows(raw))
+    new_rows = stored_as_parquet(rq.newest_raw_rows(raw))
     days = [row[0] for row in new_rows.select("date").distinct().collect()]
     if days:
         stored = store.read(days)
