@@ -22,7 +22,7 @@ from platterstat.plans.publishing import (
     materialise,
     run_destination,
 )
-from platterstat.session import checkpointed, new_run_dir, stored_as_parquet
+from platterstat.session import new_run_dir, stored_as_parquet
 from platterstat.sources.day_table import DayTable
 from platterstat.sources.raw import distinct_lines, read_raw_lines, scan_raw_csv, type_raw_lines
 from platterstat.sources.readings import READING_COLUMNS, read_readings
@@ -60,7 +60,7 @@ def quarantine_lines(raw: DataFrame, quarantine: VersionedTable,
                      clean: VersionedTable) -> DataFrame:
     """Split distinct lines into a quarantine table (with reasons) and clean
     typed readings, judging every line once; returns the quarantine."""
-    judged = checkpointed(rq.judge_raw_lines(raw))
+    judged = stored_as_parquet(rq.judge_raw_lines(raw))
     bad = judged.where(F.size("reasons") > 0)
     good = judged.where(F.size("reasons") == 0).drop("reasons")
     version = quarantine.commit({"data": bad})
