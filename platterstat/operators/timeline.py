@@ -29,18 +29,20 @@ def drive_reporting_gaps(readings: DataFrame) -> DataFrame:
 
 def drives_gone_silent(readings: DataFrame) -> DataFrame:
     """Drives whose last report is before the last day and was not a failure."""
-    per_day = _drive_days(readings).groupBy("serial_number", "date").agg(
-        F.max(F.when(F.col("failure") == 1, 1).otherwise(0)).alias("_failed"),
-        F.min("vault_id").alias("_vault"))
-    last = per_day.groupBy("serial_number").agg(
-        F.max_by(F.struct("date", "_failed", "_vault"), F.col("date")).alias("_last"))
-    last = last.select("serial_number", F.col("_last.date").alias("last_date"),
-                       F.col("_last._failed").alias("_failed"),
-                       F.col("_last._vault").alias("last_vault_id"))
+    # A drive sits in few vaults, so each task keeps a row or two per drive, not one per day.
+    per_vault = _drive_days(readings).groupBy("serial_number", "vault_id").agg(
+        F.max("date").alias("_last"),
+        F.max(F.when(F.col("failure") == 1, F.col("date"))).alias("_last_failure"))
+    # The latest day comes first, then the least vault that is known.
+    place = F.struct(-F.unix_date("_last"), F.col("vault_id").isNull(), "vault_id")
+    last = per_vault.groupBy("serial_number").agg(
+        F.max("_last").alias("last_date"), F.max("_last_failure").alias("_last_failure"),
+        F.min_by("vault_id", place).alias("last_vault_id"))
     # The table's last day, as a scalar subquery: computed once, then used
     # as a constant by every task.
     end = readings.select(F.max("date")).scalar()
-    return (last.where((F.col("last_date") < end) & (F.col("_failed") == 0))
+    failed = F.col("_last_failure").eqNullSafe(F.col("last_date"))
+    return (last.where((F.col("last_date") < end) & ~failed)
             .select("serial_number", "last_date",
                     F.datediff(end, F.col("last_date")).cast("int").alias("days_silent"),
                     "last_vault_id"))

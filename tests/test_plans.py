@@ -76,3 +76,9 @@ def test_newest_lines_are_shuffled_once(spark, folder):
     plan = plan_of(raw_quality.newest_raw_rows(read_raw_lines(spark, folder)))
     assert plan.count("Exchange") == 1
     assert "Aggregate" not in plan.rsplit("Exchange", 1)[1]
+
+
+def test_silent_drives_are_not_grouped_by_day(spark, folder):
+    plan = plan_of(fleet.drives_gone_silent(spark, folder))
+    groupings = [line.split("functions=")[0] for line in plan.splitlines() if "Aggregate(" in line]
+    assert groupings and not any("date#" in keys for keys in groupings)
