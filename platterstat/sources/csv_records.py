@@ -15,6 +15,7 @@ import csv
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -39,7 +40,13 @@ def _splits_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, st
     """Lines in order: path, start of the split, file name, whether a split begins, and the text."""
     last = None
     for batch in batches:
-        for path, start, name, text in zip(*(column.to_pylist() for column in batch.columns)):
+        *places, texts = batch.columns
+        # Splits come one after the other, so equal ends mean that a batch lies within one.
+        if batch.num_rows and all(place[0].as_py() == place[-1].as_py() for place in places):
+            columns = [repeat(place[0].as_py()) for place in places]
+        else:
+            columns = [place.to_pylist() for place in places]
+        for path, start, name, text in zip(*columns, texts.to_pylist()):
             yield path, start, name, (path, start) != last, text
             last = path, start
 
@@ -110,6 +117,8 @@ def _numbered(places: dict[tuple[str, int], Split]):
 
 def parse_record(text: str) -> list[str]:
     """The fields of one record; doubled quotes are one, everything else is kept."""
+    if text and '"' not in text and "\r" not in text:
+        return text.split(",")  # the common case, several times as fast
     try:
         return next(csv.reader([text]), [])
     except csv.Error:  # a stray quote: the line breaks after it belong to no quoted field

@@ -10,6 +10,7 @@ import tempfile
 import pytest
 
 from platterstat.plans.ingest import ingest_csv_drops
+from platterstat.sources import csv_records
 from platterstat.sources.csv_records import place_splits, read_csv_records
 
 
@@ -65,3 +66,9 @@ def test_drop_delivered_twice_is_stored_once_and_replaces_the_last_run(spark):
         assert [(row["file_name"], row["line_no"], str(row["date"]), row["model"], row["serial_number"], row["failure"])
                 for row in rows] == [("dc01/drop.csv", 2, "2025-09-03", 'M "1", x', "S1", 1),
                                      ("dc01/drop.csv", 3, "None", None, "S2", None)]
+
+
+def test_records_with_and_without_quotes_have_the_same_fields():
+    for fields in (["a", " b ", ""], ["", ""], ["QRX 8T", "é", "0"]):
+        quoted = ",".join(f'"{field}"' for field in fields)
+        assert csv_records.parse_record(",".join(fields)) == csv_records.parse_record(quoted) == fields
