@@ -29,13 +29,14 @@ from platterstat.sources.readings import READING_COLUMNS, read_readings
 from platterstat.sources.versioned import VersionedTable
 
 
-def ingest_lines(raw: DataFrame, table: VersionedTable) -> DataFrame:
+def ingest_lines(raw: DataFrame, table: VersionedTable, count: int | None = None) -> DataFrame:
     """Type distinct raw lines and commit them as a new version of ``table``.
 
     Every line is kept, malformed ones included (their unreadable fields
-    are NULL); the new version replaces the earlier one for readers.
+    are NULL); the new version replaces the earlier one for readers. ``count`` is
+    about the number of lines, if known.
     """
-    version = table.commit({"data": type_raw_lines(distinct_lines(raw))})
+    version = table.commit({"data": type_raw_lines(distinct_lines(raw, count))})
     return table.read("data", version)
 
 
@@ -48,7 +49,9 @@ def ingest_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_csv_drops(spark: SparkSession, drops: str, table_dir: str) -> DataFrame:
     """Type the CSV drops under ``drops`` and store them as the new version of the
     table at ``table_dir``; a drop that was delivered twice counts once."""
-    return ingest_lines(scan_raw_csv(spark, drops), VersionedTable(spark, table_dir))
+    # Counting lines of text is much cheaper than parsing the records twice.
+    return ingest_lines(scan_raw_csv(spark, drops), VersionedTable(spark, table_dir),
+                        spark.read.text(drops).count())
 
 
 def raw_readings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

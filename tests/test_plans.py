@@ -7,7 +7,8 @@ import os
 import pytest
 
 from platterstat.operators import raw_quality
-from platterstat.plans import fleet, ingest, reports
+from platterstat.plans import building_blocks, fleet, ingest, reports
+from platterstat.sources import raw as raw_lines
 from platterstat.sources.raw import distinct_lines, read_raw_lines
 from tests.conftest import data_root
 
@@ -72,6 +73,19 @@ def test_lines_are_shuffled_before_copies_are_looked_for(spark, folder):
     assert "Aggregate" not in plan.rsplit("Exchange", 1)[1]
 
 
+@pytest.fixture
+def lines_per_task(monkeypatch):
+    """A small number of lines for each task, so that a small table needs many."""
+    monkeypatch.setattr(raw_lines, "LINES_PER_TASK", 1000)
+    return 1000
+
+
+@pytest.mark.parametrize("job", [building_blocks.ingest_failure_table])
+def test_more_lines_get_more_tasks_not_larger_ones(spark, folder, lines_per_task, job):
+    # Each task writes one file.
+    assert len(job(spark, folder).inputFiles()) >= read_raw_lines(spark, folder).count() / lines_per_task
+
+
 def test_newest_lines_are_shuffled_once(spark, folder):
     plan = plan_of(raw_quality.newest_raw_rows(read_raw_lines(spark, folder)))
     assert plan.count("Exchange") == 1
