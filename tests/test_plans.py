@@ -80,7 +80,7 @@ def lines_per_task(monkeypatch):
     return 1000
 
 
-@pytest.mark.parametrize("job", [building_blocks.ingest_failure_table])
+@pytest.mark.parametrize("job", [building_blocks.ingest_failure_table, building_blocks.ingest_hours_table])
 def test_more_lines_get_more_tasks_not_larger_ones(spark, folder, lines_per_task, job):
     # Each task writes one file.
     assert len(job(spark, folder).inputFiles()) >= read_raw_lines(spark, folder).count() / lines_per_task
