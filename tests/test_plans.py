@@ -8,8 +8,10 @@ import pytest
 
 from platterstat.operators import raw_quality
 from platterstat.plans import building_blocks, fleet, ingest, reports
+from platterstat.plans.publishing import run_destination
 from platterstat.sources import raw as raw_lines
 from platterstat.sources.raw import distinct_lines, read_raw_lines
+from platterstat.sources.versioned import VersionedTable
 from tests.conftest import data_root
 
 
@@ -86,6 +88,14 @@ def test_more_lines_get_more_tasks_not_larger_ones(spark, folder, lines_per_task
     assert len(job(spark, folder).inputFiles()) >= read_raw_lines(spark, folder).count() / lines_per_task
 
 
+def test_dashboard_refresh_types_more_lines_in_more_tasks(spark, folder, lines_per_task):
+    dest = run_destination(spark, folder, "refresh")
+    typed = VersionedTable(spark, f"{dest.run_dir}/typed_readings")
+    raw = read_raw_lines(spark, folder)
+    ingest.refresh_dashboard(raw, typed, dest)
+    assert len(typed.read().inputFiles()) >= raw.count() / lines_per_task
+
+
 def test_newest_lines_are_shuffled_once(spark, folder):
     plan = plan_of(raw_quality.newest_raw_rows(read_raw_lines(spark, folder)))
     assert plan.count("Exchange") == 1
