@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -96,6 +97,12 @@ def test_dashboard_refresh_types_more_lines_in_more_tasks(spark, folder, lines_p
     assert len(typed.read().inputFiles()) >= raw.count() / lines_per_task
 
 
+@pytest.mark.parametrize("job", [ingest.model_name_variants])
+def test_more_lines_are_compared_in_more_tasks(spark, folder, lines_per_task, job):
+    tasks = re.search(r"hashpartitioning\(file_name#\d+, line_no#\d+L, (\d+)\)", plan_of(job(spark, folder)))
+    assert int(tasks[1]) >= read_raw_lines(spark, folder).count() / lines_per_task
+
+
 def test_newest_lines_are_shuffled_once(spark, folder):
     plan = plan_of(raw_quality.newest_raw_rows(read_raw_lines(spark, folder)))
     assert plan.count("Exchange") == 1
