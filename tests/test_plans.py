@@ -97,7 +97,7 @@ def test_dashboard_refresh_types_more_lines_in_more_tasks(spark, folder, lines_p
     assert len(typed.read().inputFiles()) >= raw.count() / lines_per_task
 
 
-@pytest.mark.parametrize("job", [ingest.model_name_variants])
+@pytest.mark.parametrize("job", [ingest.model_name_variants, ingest.raw_readings_quality_report])
 def test_more_lines_are_compared_in_more_tasks(spark, folder, lines_per_task, job):
     tasks = re.search(r"hashpartitioning\(file_name#\d+, line_no#\d+L, (\d+)\)", plan_of(job(spark, folder)))
     assert int(tasks[1]) >= read_raw_lines(spark, folder).count() / lines_per_task
