@@ -103,6 +103,20 @@ def test_more_lines_are_compared_in_more_tasks(spark, folder, lines_per_task, jo
     assert int(tasks[1]) >= read_raw_lines(spark, folder).count() / lines_per_task
 
 
+@pytest.fixture
+def few_tasks(monkeypatch):
+    """A number of lines for each task with which the table needs fewer tasks than
+    the session has shuffle partitions."""
+    monkeypatch.setattr(raw_lines, "LINES_PER_TASK", 5000)
+    return 5000
+
+
+@pytest.mark.parametrize("job", [building_blocks.ingest_hours_table])
+def test_small_partitions_are_not_joined_into_large_tasks(spark, folder, few_tasks, job):
+    # Each task writes one file.
+    assert len(job(spark, folder).inputFiles()) >= read_raw_lines(spark, folder).count() / few_tasks
+
+
 def test_newest_lines_are_shuffled_once(spark, folder):
     plan = plan_of(raw_quality.newest_raw_rows(read_raw_lines(spark, folder)))
     assert plan.count("Exchange") == 1
