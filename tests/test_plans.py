@@ -117,6 +117,14 @@ def test_small_partitions_are_not_joined_into_large_tasks(spark, folder, few_tas
     assert len(job(spark, folder).inputFiles()) >= read_raw_lines(spark, folder).count() / few_tasks
 
 
+def test_dashboard_refresh_joins_no_small_partitions_into_large_tasks(spark, folder, few_tasks):
+    dest = run_destination(spark, folder, "refresh")
+    typed = VersionedTable(spark, f"{dest.run_dir}/typed_readings")
+    raw = read_raw_lines(spark, folder)
+    ingest.refresh_dashboard(raw, typed, dest)
+    assert len(typed.read().inputFiles()) >= raw.count() / few_tasks
+
+
 def test_newest_lines_are_shuffled_once(spark, folder):
     plan = plan_of(raw_quality.newest_raw_rows(read_raw_lines(spark, folder)))
     assert plan.count("Exchange") == 1
