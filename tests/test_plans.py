@@ -125,6 +125,13 @@ def test_dashboard_refresh_joins_no_small_partitions_into_large_tasks(spark, fol
     assert len(typed.read().inputFiles()) >= raw.count() / few_tasks
 
 
+@pytest.mark.parametrize("job", [ingest.model_name_variants])
+def test_lines_are_compared_in_a_given_number_of_tasks(spark, folder, few_tasks, job):
+    # Adaptive execution joins no partitions whose number is given.
+    tasks = re.search(r"hashpartitioning\(file_name#\d+, line_no#\d+L, (\d+)\), REPARTITION_BY_NUM", plan_of(job(spark, folder)))
+    assert tasks and int(tasks[1]) >= read_raw_lines(spark, folder).count() / few_tasks
+
+
 def test_newest_lines_are_shuffled_once(spark, folder):
     plan = plan_of(raw_quality.newest_raw_rows(read_raw_lines(spark, folder)))
     assert plan.count("Exchange") == 1
