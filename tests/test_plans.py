@@ -132,6 +132,13 @@ def test_lines_are_compared_in_a_given_number_of_tasks(spark, folder, few_tasks,
     assert tasks and int(tasks[1]) >= read_raw_lines(spark, folder).count() / few_tasks
 
 
+def test_lines_are_not_sorted_for_the_shuffle(spark, folder, monkeypatch):
+    monkeypatch.setattr(raw_lines, "LINES_PER_TASK", 100)
+    tasks = re.search(r"hashpartitioning\(file_name#\d+, line_no#\d+L, (\d+)\)", plan_of(distinct_lines(read_raw_lines(spark, folder))))
+    # With more partitions, Spark sorts each input split in memory before it writes it.
+    assert int(tasks[1]) == 200
+
+
 def test_newest_lines_are_shuffled_once(spark, folder):
     plan = plan_of(raw_quality.newest_raw_rows(read_raw_lines(spark, folder)))
     assert plan.count("Exchange") == 1
