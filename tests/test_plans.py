@@ -139,6 +139,11 @@ def test_lines_are_not_sorted_for_the_shuffle(spark, folder, monkeypatch):
     assert int(tasks[1]) == 200
 
 
+def test_model_variants_shuffle_only_the_model_of_each_line(spark, folder):
+    plan = plan_of(ingest.model_name_variants(spark, folder))
+    assert "model" in plan and "serial_number" not in plan
+
+
 def test_newest_lines_are_shuffled_once(spark, folder):
     plan = plan_of(raw_quality.newest_raw_rows(read_raw_lines(spark, folder)))
     assert plan.count("Exchange") == 1
