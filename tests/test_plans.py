@@ -144,6 +144,12 @@ def test_model_variants_shuffle_only_the_model_of_each_line(spark, folder):
     assert "model" in plan and "serial_number" not in plan
 
 
+def test_quality_report_shuffles_no_texts_of_the_lines(spark, folder):
+    plan = plan_of(ingest.raw_readings_quality_report(spark, folder))
+    shuffled = plan.rsplit("Exchange", 1)[0]
+    assert "nulls#" in shuffled and "serial_number#" not in shuffled
+
+
 def test_newest_lines_are_shuffled_once(spark, folder):
     plan = plan_of(raw_quality.newest_raw_rows(read_raw_lines(spark, folder)))
     assert plan.count("Exchange") == 1
